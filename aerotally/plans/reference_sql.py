@@ -330,8 +330,16 @@ UNION ALL
 SELECT airportcode, flightcount FROM ({_STORED}) s
 WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.airport_code = s.airportcode)"""
 
-PARSE_FLIGHTS = _FILE_LINES + f"""
-SELECT file_name, line_number,
+PUBLISH_FLIGHT_FILES = "SELECT 'flights_in' AS topic, line FROM flight_files"
+
+AIRPORT_POPULARITY = SERVING_AFTER_COUNTS
+RESUME_AIRPORT_POPULARITY = SERVING_AFTER_COUNTS
+AIRPORT_TRAFFIC_MONITOR = AIRPORT_TOTALS
+
+
+def _typed(prefix: str) -> str:
+    return f"""
+SELECT {prefix}
        CASE WHEN {_num(0)} = floor({_num(0)}) THEN CAST({_num(0)} AS INT) END AS year,
        {_date(1)} AS flight_date, {_f(2)} AS dep_time,
        CASE WHEN {_num(3)} = floor({_num(3)}) THEN CAST({_num(3)} AS INT) END AS day_of_week,
@@ -340,4 +348,27 @@ SELECT file_name, line_number,
        CASE WHEN {_num(11)} = 1 THEN TRUE WHEN {_num(11)} = 0 THEN FALSE END AS cancelled
 FROM usable"""
 
-PUBLISH_FLIGHT_FILES = "SELECT 'flights_in' AS topic, line FROM flight_files"
+
+PARSE_FLIGHTS = _FILE_LINES + _typed("file_name, line_number,")
+
+INGEST_FLIGHT_RECORDS = PRELUDE + _typed('topic, "partition", "offset",')
+
+REPUBLISH_CLEAN_LINES = PRELUDE + """
+SELECT concat_ws('-', fields[5], fields[6], fields[2]) AS key, line FROM usable"""
+
+TEXT_SNAPSHOT = PRELUDE + f"""
+SELECT airport_code || ', ' || CAST(count(*) AS VARCHAR) AS line FROM endpoints
+WHERE {_bucket(20)} = (SELECT max({_bucket(20)}) FROM usable)
+GROUP BY airport_code"""
+
+TEXT_SNAPSHOT_SUBDIR = PRELUDE + """
+SELECT 'origin' AS subdir, origin || ', ' || CAST(count(*) AS VARCHAR) AS line FROM usable GROUP BY origin
+UNION ALL
+SELECT 'dest', dest || ', ' || CAST(count(*) AS VARCHAR) FROM usable GROUP BY dest"""
+
+UPSERT_DAILY_AIRPORT_TRAFFIC = PRELUDE + f"""
+SELECT flight_date, airport_code, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(count(*) AS BIGINT) AS total
+FROM (SELECT {_date(1)} AS flight_date, origin AS airport_code, 1 AS dep, 0 AS arr FROM usable
+      UNION ALL SELECT {_date(1)}, dest, 0, 1 FROM usable)
+WHERE flight_date IS NOT NULL GROUP BY 1, 2"""
