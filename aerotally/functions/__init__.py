@@ -6,6 +6,7 @@ from aerotally.functions.lines import (
     decode_utf8,
     field,
     flight_date,
+    has_min_fields,
     hhmm_value,
     is_usable,
     java_split,
@@ -21,6 +22,7 @@ __all__ = [
     "decode_utf8",
     "field",
     "flight_date",
+    "has_min_fields",
     "hhmm_value",
     "is_usable",
     "java_split",

@@ -69,6 +69,14 @@ def is_usable(fields: Column | str) -> Column:
     return fields.isNotNull() & (F.size(fields) >= MIN_FIELDS)
 
 
+def has_min_fields(line: Column | str, n: int = MIN_FIELDS) -> Column:
+    """Same test as ``is_usable(java_split(line))`` without building the
+    array: after trailing commas are dropped, ``n`` fields need ``n - 1``
+    commas.  Cheap enough to run as a scan-side filter."""
+    t = F.rtrim(_col(line), F.lit(","))
+    return (F.octet_length(t) - F.octet_length(F.replace(t, F.lit(","), F.lit("")))) >= (n - 1)
+
+
 def field(fields: Column | str, name_or_index: str | int) -> Column:
     """Field by name or 0-based index, verbatim; null when missing."""
     idx = FLIGHT_FIELDS[name_or_index] if isinstance(name_or_index, str) else name_or_index

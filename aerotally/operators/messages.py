@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.lines import decode_utf8, field, is_usable, java_split
+from aerotally.functions.lines import decode_utf8, field, has_min_fields, is_usable, java_split
 
 COORDS = ["topic", "partition", "offset"]
 
@@ -33,7 +33,21 @@ def fld(name_or_index: str | int) -> Column:
 
 def usable_predicate() -> Column:
     """Rows whose value is present and splits into at least eight fields."""
-    return F.col("value").isNotNull() & is_usable("fields")
+    return F.col("value").isNotNull() & has_min_fields("line")
+
+
+def spread(df: DataFrame, keys: list[str] = COORDS) -> DataFrame:
+    """Hash-spread a scan that yields fewer tasks than the cluster has cores.
+
+    Large inputs arrive in many splits and are left alone.  A small input
+    stored as one row group would otherwise parse in a single task; spreading
+    it by the message coordinates also pre-partitions it for deduplication,
+    which then needs no further exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys)
+    return df
 
 
 def distinct_messages(
@@ -54,15 +68,17 @@ def distinct_messages(
         df = df.where(usable_predicate())
     cols = [F.col(c) for c in COORDS] + [F.col(c) for c in keep]
     cols += [expr.alias(name) for name, expr in (columns or {}).items()]
-    return df.select(*cols).dropDuplicates(COORDS)
+    # Copies are equal in every column, so grouping on all projected columns
+    # keeps one row per coordinate and runs as a hash aggregate.
+    return df.select(*cols).distinct()
 
 
 def distinct_values(
     messages: DataFrame, columns: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per byte-identical usable value (retries and copies once)."""
-    df = messages.where(F.col("value").isNotNull()).select("value").dropDuplicates(["value"])
-    df = with_fields(df).where(is_usable("fields"))
+    df = messages.where(F.col("value").isNotNull()).select("value").distinct()
+    df = with_fields(df).where(usable_predicate())
     cols = [F.col("line")] + [expr.alias(name) for name, expr in (columns or {}).items()]
     return df.select(*cols)
 
@@ -81,14 +97,14 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
         .alias("reason"),
         F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"),
         F.col("line"),
-    ).dropDuplicates(COORDS)
+    ).distinct()
 
 
 def split_messages(messages: DataFrame) -> DataFrame:
     """Every message once, with its split fields and their count."""
-    df = with_fields(messages)
+    df = with_fields(messages.select(*COORDS, "value").distinct())
     return df.select(
         *COORDS,
         F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"),
         F.col("fields"),
-    ).dropDuplicates(COORDS)
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.functions.lines import field, flight_date, is_usable, java_split, to_decimal, to_whole
+from aerotally.functions.lines import field, flight_date, has_min_fields, java_split, to_decimal, to_whole
+from aerotally.operators.messages import spread
 from aerotally.operators.traffic import explode_endpoints
 from aerotally.sources.tables import read_table
 
@@ -14,13 +15,13 @@ FILE_KEYS = ["file_name", "line_number"]
 
 def file_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Landed lines, each (file_name, line_number) once."""
-    return read_table(spark, tables, "flight_files").select(*FILE_KEYS, "line").dropDuplicates(FILE_KEYS)
+    lines = spread(read_table(spark, tables, "flight_files"), FILE_KEYS)
+    return lines.select(*FILE_KEYS, "line").distinct()
 
 
 def usable_lines(lines: DataFrame, keep=("file_name",)) -> DataFrame:
     """Lines with origin and destination, split; works on streams too."""
-    df = lines.select(*keep, java_split("line").alias("fields"))
-    return df.where(is_usable("fields"))
+    return lines.where(has_min_fields("line")).select(*keep, java_split("line").alias("fields"))
 
 
 def file_routes(spark: SparkSession, tables: str, keep=("file_name",)) -> DataFrame:

@@ -16,7 +16,7 @@ OFFSET_BLOCK = 1 << 20
 def dedupe_messages(spark: SparkSession, tables: str) -> DataFrame:
     """One row per (topic, partition, offset); exact copies collapse."""
     cols = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-    return messages(spark, tables).select(*cols).dropDuplicates(COORDS)
+    return messages(spark, tables).select(*cols).distinct()
 
 
 def split_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,7 +62,7 @@ def dedupe_flight_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def offset_gap_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic partition: messages, offset range, missing offsets, times."""
-    m = messages(spark, tables).select(*COORDS, "timestamp").dropDuplicates(COORDS)
+    m = messages(spark, tables).select(*COORDS, "timestamp").distinct()
     return (
         m.groupBy("topic", "partition")
         .agg(
@@ -82,7 +82,7 @@ def topic_throughput_per_minute(spark: SparkSession, tables: str) -> DataFrame:
     m = messages(spark, tables).select(
         *COORDS, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("nbytes"),
         F.col("value").isNull().alias("tomb"),
-    ).dropDuplicates(COORDS)
+    ).distinct()
     return m.groupBy("topic", F.window("timestamp", "1 minute").start.alias("minute_start")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum("nbytes").cast("long").alias("bytes"),
@@ -97,7 +97,7 @@ def out_of_order_timestamps(spark: SparkSession, tables: str, block: int = OFFSE
     maximum of each offset block, carried forward across blocks, then a
     running maximum inside each block.  No task sorts more than one block.
     """
-    m = messages(spark, tables).select(*COORDS, "timestamp").dropDuplicates(COORDS)
+    m = messages(spark, tables).select(*COORDS, "timestamp").distinct()
     m = m.withColumn("blk", F.floor(F.col("offset") / block))
     tp = ["topic", "partition"]
     blocks = m.groupBy(*tp, "blk").agg(F.max("timestamp").alias("blk_max"))
