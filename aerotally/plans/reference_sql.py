@@ -372,3 +372,31 @@ SELECT flight_date, airport_code, CAST(sum(dep) AS BIGINT) AS departures, CAST(s
 FROM (SELECT {_date(1)} AS flight_date, origin AS airport_code, 1 AS dep, 0 AS arr FROM usable
       UNION ALL SELECT {_date(1)}, dest, 0, 1 FROM usable)
 WHERE flight_date IS NOT NULL GROUP BY 1, 2"""
+
+CONSUMER_RUN_INTAKE = PRELUDE + """
+, runs AS (
+  SELECT *, lag(stopped_at) OVER w AS prev_stop, lag(run_id) OVER w IS NOT NULL AS resumed
+  FROM consumer_runs WINDOW w AS (PARTITION BY checkpoint ORDER BY started_at, run_id)
+), run_topics AS (
+  SELECT DISTINCT run_id, resumed, prev_stop, from_start, started_at, stopped_at, unnest(string_split(topics, ',')) AS topic
+  FROM runs
+), read AS (
+  SELECT r.run_id, m.topic, m."partition", m."offset", m.fields
+  FROM run_topics r JOIN split_msgs m ON m.topic = r.topic
+  WHERE NOT (r.resumed AND r.prev_stop IS NULL)
+    AND (CASE WHEN r.resumed THEN m."timestamp" >= r.prev_stop
+              WHEN r.from_start IN ('Y', 'y') THEN TRUE
+              ELSE m."timestamp" >= r.started_at END)
+    AND (r.stopped_at IS NULL OR m."timestamp" < r.stopped_at)
+)
+SELECT c.run_id,
+       CAST(count(DISTINCT (x.topic, x."partition", x."offset")) FILTER (WHERE x.topic IS NOT NULL) AS BIGINT)
+         AS messages,
+       CAST(count(DISTINCT (x.topic, x."partition", x."offset")) FILTER (WHERE len(x.fields) >= 8) AS BIGINT)
+         AS valid_messages,
+       CAST(count(DISTINCT x.code) AS BIGINT) AS airports
+FROM consumer_runs c LEFT JOIN (
+  SELECT run_id, topic, "partition", "offset", fields,
+         CASE WHEN len(fields) >= 8 THEN unnest([fields[7], fields[8]]) END AS code FROM read) x
+  ON x.run_id = c.run_id
+GROUP BY c.run_id"""

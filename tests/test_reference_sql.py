@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerotally.plans import files, intervals, messages, reference_sql as ref, reports, serving, traffic
+from aerotally.plans import files, intake, intervals, messages, reference_sql as ref, reports, serving, traffic
 from tests.compare import assert_same, duck_connection
 
 CASES = {
@@ -51,6 +51,7 @@ CASES = {
     "parse_flights": (files.parse_flights, ref.PARSE_FLIGHTS),
     "per_file_airport_counts": (files.per_file_airport_counts, ref.PER_FILE_AIRPORT_COUNTS),
     "file_stream_running_totals": (files.file_stream_running_totals, ref.FILE_STREAM_RUNNING_TOTALS),
+    "consumer_run_intake": (intake.consumer_run_intake, ref.CONSUMER_RUN_INTAKE),
 }
 
 
