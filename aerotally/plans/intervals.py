@@ -9,8 +9,7 @@ Windows per airport are bounded by the calendar span, not by the volume.
 
 from __future__ import annotations
 
-import heapq
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,23 +120,45 @@ _TOP10_SCHEMA = "interval_start timestamp, rank int, airport_code string, runnin
 
 
 def _top_of_chunk(k: int):
+    """Replay one chunk: start totals, then each interval's changed totals;
+    after every interval emit the ``k`` largest (ties by code, by bytes)."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        totals: dict[str, int] = {}
-        snap = pdf[pdf["kind"] == 0]
-        for code, total in zip(snap["airport_code"], snap["total"]):
-            totals[code] = int(total)
-        rest = pdf[pdf["kind"] != 0].sort_values(["interval_start", "kind"], kind="stable")
+        known = pdf["kind"].to_numpy() != 2
+        codes, code_id = np.unique(pdf["airport_code"].to_numpy()[known].astype(str), return_inverse=True)
+        n = len(codes)
+        # Python string order is code-point order, which is UTF-8 byte order.
+        totals = np.full(n, -1, dtype=np.int64)
+        kinds = pdf["kind"].to_numpy()[known]
+        values = pdf["total"].to_numpy()[known].astype(np.int64)
+        start = kinds == 0
+        totals[code_id[start]] = values[start]
+
+        events = pdf.loc[known].assign(cid=code_id)[~start]
+        ticks = np.sort(pdf.loc[pdf["kind"] == 2, "interval_start"].unique())
+        events = events.sort_values("interval_start", kind="stable")
+        ev_t = events["interval_start"].to_numpy()
+        ev_id = events["cid"].to_numpy()
+        ev_v = events["total"].to_numpy().astype(np.int64)
+        bounds = np.searchsorted(ev_t, ticks, side="right")
+
         out_t, out_r, out_c, out_n = [], [], [], []
-        for t, grp in rest.groupby("interval_start", sort=True):
-            chg = grp[grp["kind"] == 1]
-            for code, total in zip(chg["airport_code"], chg["total"]):
-                totals[code] = int(total)
-            best = heapq.nsmallest(k, totals.items(), key=lambda kv: (-kv[1], kv[0]))
-            for r, (code, total) in enumerate(best, start=1):
-                out_t.append(t)
-                out_r.append(r)
-                out_c.append(code)
-                out_n.append(total)
+        lo = 0
+        for t, hi in zip(ticks, bounds):
+            totals[ev_id[lo:hi]] = ev_v[lo:hi]
+            lo = hi
+            present = np.flatnonzero(totals >= 0)
+            if present.size == 0:
+                continue
+            # Busiest first, then smaller code: one sortable key per code.
+            key = -totals[present] * (n + 1) + present
+            take = min(k, present.size)
+            best = present[np.argpartition(key, take - 1)[:take]] if present.size > take else present
+            best = best[np.argsort(-totals[best] * (n + 1) + best, kind="stable")]
+            out_t.extend([t] * take)
+            out_r.extend(range(1, take + 1))
+            out_c.extend(codes[best].tolist())
+            out_n.extend(totals[best].tolist())
         return pd.DataFrame(
             {"interval_start": out_t, "rank": out_r, "airport_code": out_c, "running_total": out_n},
             columns=["interval_start", "rank", "airport_code", "running_total"],
