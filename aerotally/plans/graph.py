@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from aerotally.operators.graph import bfs_levels, connected_components, pagerank
 from aerotally.operators.traffic import busiest_first, top_k
 from aerotally.plans.common import routes
-from aerotally.plans.traffic import airport_totals
 
 
 def _route_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,10 +35,15 @@ def min_legs_from_hub(spark: SparkSession, tables: str, source: str | None = Non
     """Fewest flights from ``source`` (default: the busiest airport)."""
     weights = _route_weights(spark, tables).checkpoint(eager=True)
     if source is None:
-        start = top_k(airport_totals(spark, tables), busiest_first(), 1).select(F.col("airport_code").alias("id"))
+        # Departures plus arrivals per airport, from the route weights.
+        ends = weights.select(F.explode(F.array(
+            F.struct(F.col("src").alias("airport_code"), "weight"),
+            F.struct(F.col("dst").alias("airport_code"), "weight"))).alias("e")).select("e.*")
+        totals = ends.groupBy("airport_code").agg(F.sum("weight").alias("flight_count"))
+        start = top_k(totals, busiest_first(), 1).select(F.col("airport_code").alias("id"))
     else:
         start = spark.createDataFrame([(source,)], "id string")
-    levels = bfs_levels(weights, start)
+    levels = bfs_levels(weights.select("src", "dst"), start)
     return levels.select(F.col("id").alias("airport_code"), F.col("legs").cast("int"))
 
 

@@ -310,3 +310,75 @@ def publish_lines(lines: DataFrame, topic: str, *, key_by: str | None = None, or
     """Lines as keyless topic records, each file's lines in one partition in
     file order (batch publishing, the re-aimed file-to-topic pipe)."""
     return as_records(lines, topic, value="line", key=key_by, order=order, group=group)
+
+
+def file_airport_counts(
+    lines: DataFrame,
+    *,
+    path: str,
+    checkpoint: str,
+    trigger: Mapping = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Departures plus arrivals per airport for each landed file.
+
+    ``lines(file_name, line)`` from :func:`aerotally.sources.files.landed_lines`
+    with whole files per trigger.  Each trigger's counts are final for its
+    files and go to their own folder, so a retried trigger rewrites only its
+    own output and the source's checkpoint hands every file to one trigger.
+    """
+    from aerotally.plans.files import per_file_counts
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        per_file_counts(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return _start(lines, checkpoint=checkpoint, trigger=trigger, each_batch=each_batch)
+
+
+def file_running_totals(
+    lines: DataFrame,
+    *,
+    path: str,
+    checkpoint: str,
+    trigger: Mapping = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Running airport totals over landed files, emitting after each file
+    the totals it changed, tagged with that file.
+
+    Files arrive one per trigger in name order, so the greatest file name
+    an airport has been seen in is the file that just changed it.  State is
+    one row per airport.
+    """
+    from aerotally.functions.lines import field
+    from aerotally.plans.files import usable_lines
+
+    df = usable_lines(lines).select(
+        "file_name", field("fields", "origin").alias("origin"), field("fields", "dest").alias("dest")
+    )
+    totals = explode_endpoints(df, keep=["file_name"]).groupBy("airport_code").agg(
+        F.count(F.lit(1)).alias("running_total"), F.max("file_name").alias("file_name")
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("file_name", "airport_code", "running_total").write.mode("overwrite").parquet(
+            f"{path}/batch_id={batch_id}"
+        )
+
+    return _start(totals, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)
+
+
+def changed_airport_totals(
+    records: DataFrame,
+    *,
+    path: str,
+    checkpoint: str,
+    trigger: Mapping = AVAILABLE_NOW,
+    dedupe_within: str | None = "10 minutes",
+) -> StreamingQuery:
+    """After each trigger, the new running totals of the airports it changed
+    (update mode), appended with the trigger's number."""
+    totals = running_airport_totals(records, dedupe_within=dedupe_within)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("trigger", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return _start(totals, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)
