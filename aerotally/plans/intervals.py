@@ -167,22 +167,25 @@ def _top_of_chunk(k: int):
     return run
 
 
-def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, every: str = INTERVAL) -> DataFrame:
+def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, every: str = INTERVAL,
+                               chunk_seconds: int = 3600) -> DataFrame:
     """After every arrival interval with messages, the ``k`` busiest airports.
 
-    Intervals are processed in day-sized chunks, one task per day.  A chunk
-    starts from the top ``k`` airports at the start of its day (totals only
-    grow, so an airport outside that set can only enter by changing) and
-    replays that day's changed totals interval by interval.
+    Intervals are processed in chunks of ``chunk_seconds`` (an hour), one
+    group per chunk.  A chunk starts from the top ``k`` airports at its
+    start (totals only grow, so an airport outside that set can only enter
+    by changing) and replays its changed totals interval by interval.  A
+    group holds at most one chunk's changes, bounded by the calendar and
+    the number of airports, never by traffic volume.
     """
     m = messages(spark, tables)
-    ticks = (
-        m.select(_interval(every=every).alias("interval_start")).distinct()
-        .withColumn("chunk", F.unix_date(utc_date("interval_start")))
-    )
-    changed = changed_totals_per_interval(spark, tables, every).withColumn(
-        "chunk", F.unix_date(utc_date("interval_start"))
+    def chunk_of(ts: str):
+        return F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds).cast("long")
+
+    ticks = m.select(_interval(every=every).alias("interval_start")).distinct().withColumn(
+        "chunk", chunk_of("interval_start")
     )
+    changed = changed_totals_per_interval(spark, tables, every).withColumn("chunk", chunk_of("interval_start"))
     chunk_end = changed.groupBy("airport_code", "chunk").agg(F.max("running_total").alias("running_total"))
     # Totals at the start of chunk c are the totals at the end of chunk c - 1.
     after = chunk_end.withColumn("chunk", F.col("chunk") + 1)
