@@ -7,6 +7,10 @@ comma separates, nothing is trimmed, and trailing empty fields are dropped
 none).  A line needs at least eight fields (origin and destination) to be
 usable.  Every helper here is a built-in Spark expression, so parsing stays
 inside whole-stage code generation.
+
+Each reader refers to its input once.  Catalyst inlines column aliases when
+it pushes a filter towards the scan, so a reader that mentioned its input
+four times would decode and split the line four times per row there.
 """
 
 from __future__ import annotations
@@ -35,6 +39,12 @@ MIN_FIELDS = 8
 
 # A decimal number: optional sign, digits with an optional fraction.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A decimal number whose fraction, if any, is all zeros.
+_WHOLE = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
+# HHmm from 0 to 2400 with minutes below 60, one to four digits.
+_HHMM = r"^([0-9]|[0-9]?[0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9]|2400)$"
+# yyyy-MM-dd written with exactly four, two and two digits.
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # White space trimmed from numeric fields (space, tab, CR, LF, FF, VT).
 _SPACE = " \t\r\n\f\u000b"
 
@@ -55,11 +65,10 @@ def java_split(line: Column | str) -> Column:
     only has no fields.
     """
     line = _col(line)
-    trimmed = F.rtrim(line, F.lit(","))
-    return (
-        F.when(line.isNull(), F.lit(None).cast("array<string>"))
-        .when((trimmed == "") & (line != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(trimmed, ",", -1))
+    # Null splits to null; only a non-empty line of commas needs the empty
+    # array (Spark's split would give one empty field).
+    return F.when(line.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
+        F.split(F.rtrim(line, F.lit(",")), ",", -1)
     )
 
 
@@ -72,9 +81,9 @@ def is_usable(fields: Column | str) -> Column:
 def has_min_fields(line: Column | str, n: int = MIN_FIELDS) -> Column:
     """Same test as ``is_usable(java_split(line))`` without building the
     array: after trailing commas are dropped, ``n`` fields need ``n - 1``
-    commas.  Cheap enough to run as a scan-side filter."""
-    t = F.rtrim(_col(line), F.lit(","))
-    return (F.octet_length(t) - F.octet_length(F.replace(t, F.lit(","), F.lit("")))) >= (n - 1)
+    commas, so the ``n - 1``-th comma must have a non-comma somewhere after
+    it.  Cheap enough to run as a scan-side filter."""
+    return _col(line).rlike(f"(?s)^(?:[^,]*,){{{n - 1}}}.*[^,]")
 
 
 def field(fields: Column | str, name_or_index: str | int) -> Column:
@@ -89,30 +98,25 @@ def to_decimal(text: Column | str) -> Column:
     Anything that is not a plain decimal (empty, words, exponents) is null.
     """
     t = F.trim(_col(text), F.lit(_SPACE))
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    # No match extracts '', which does not cast.
+    return F.regexp_extract(t, _DECIMAL, 0).try_cast("double")
 
 
 def to_whole(text: Column | str) -> Column:
-    """A decimal field that must hold a whole number, as INT ('7.00' is 7)."""
-    d = to_decimal(text)
-    return F.when(
-        (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647)), d.cast("int")
-    )
+    """A decimal field that holds a whole number in INT range, as INT
+    ('7.00' is 7, '7.5' is null)."""
+    t = F.trim(_col(text), F.lit(_SPACE))
+    return F.regexp_extract(t, _WHOLE, 0).try_cast("decimal(38,8)").try_cast("int")
 
 
 def flight_date(text: Column | str) -> Column:
     """A real calendar date written exactly as yyyy-MM-dd, else null."""
-    t = _col(text)
-    return F.when(
-        t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
-    )
+    return F.try_to_date(F.regexp_extract(_col(text), _DATE, 0), "yyyy-MM-dd")
 
 
 def hhmm_value(text: Column | str) -> Column:
     """A clock time written HHmm, padded or not ('805' is 805), 0 to 2400."""
-    t = _col(text)
-    v = F.when(t.rlike(r"^[0-9]{1,4}$"), t.cast("int"))
-    return F.when((v <= 2400) & (v % 100 < 60), v)
+    return F.regexp_extract(_col(text), _HHMM, 0).try_cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:

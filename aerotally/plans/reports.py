@@ -53,7 +53,7 @@ def weekday_delay_report(spark: SparkSession, tables: str) -> DataFrame:
         spark,
         tables,
         {"dow": to_whole(fld("day_of_week")), "cancel": _num("cancelled"), "arr": _num("arr_delay")},
-    ).where(F.col("dow").between(1, 7))
+    ).where(F.col("dow").isin(*range(1, 8)))
     known = F.col("cancel").isin(0, 1)
     return df.groupBy(F.col("dow").cast("int").alias("day_of_week")).agg(
         F.count(F.lit(1)).alias("flights"),
