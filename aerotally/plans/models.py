@@ -64,9 +64,22 @@ FEATURE_SETS = (
 )
 
 
-def _cancellation_pipeline(features: tuple[str, ...]) -> Pipeline:
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*_encoder(categorical=features), lr])
+def weighted_rows(flights: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Flights with equal features and label as one row weighted by their
+    number.  The weighted likelihood equals the per-flight one, and the
+    row count is bounded by the category space, not by traffic.  (Spark
+    scales features by a variance that reads weights as reliabilities, so
+    the L2 penalty lands marginally differently than on per-flight rows.)"""
+    return flights.groupBy(*features, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def fit_cancellation_pipeline(flights: DataFrame, features: tuple[str, ...]) -> PipelineModel:
+    """Categorical encoding indexed on the flights themselves (most
+    frequent code first), then logistic regression on weighted rows."""
+    encode = Pipeline(stages=_encoder(categorical=features)).fit(flights)
+    rows = encode.transform(weighted_rows(flights, features))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01)
+    return PipelineModel(stages=[*encode.stages, lr.fit(rows)])
 
 
 def fit_cancellation_model(train: DataFrame, holdout_share: float = 0.2) -> PipelineModel:
@@ -80,14 +93,15 @@ def fit_cancellation_model(train: DataFrame, holdout_share: float = 0.2) -> Pipe
     cut = train.select(F.percentile_approx(F.unix_date("flight_date"), 1 - holdout_share)).first()[0]
     early = train.where(F.unix_date("flight_date") < cut)
     late = train.where(F.unix_date("flight_date") >= cut)
-    judge = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
+    judge = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", weightCol="weight")
     best, best_auc = FEATURE_SETS[0], -1.0
     if not early.isEmpty() and late.select("label").distinct().count() == 2:
         for features in FEATURE_SETS:
-            auc = judge.evaluate(_cancellation_pipeline(features).fit(early).transform(late))
+            model = fit_cancellation_pipeline(early, features)
+            auc = judge.evaluate(model.transform(weighted_rows(late, features)))
             if auc > best_auc + 1e-3:
                 best, best_auc = features, auc
-    return _cancellation_pipeline(best).fit(train)
+    return fit_cancellation_pipeline(train, best)
 
 
 def cancellation_classifier(spark: SparkSession, tables: str, model_path: str | None = None,

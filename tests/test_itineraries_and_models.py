@@ -102,3 +102,21 @@ def test_arrival_delay_regressor_beats_mean(spark, sf001, tmp_path):
     baseline = scored.select(F.avg(F.abs(F.lit(mean) - F.col("arr_delay")))).first()[0]
     assert mae <= 9 and mae < baseline
     assert scored.select("line").distinct().count() == scored.count()
+
+
+def test_weighted_rows_fit_the_per_flight_model(spark):
+    # Made-up flights: repeated feature combinations with mixed labels,
+    # and one carrier seen only cancelled.
+    flights = [("AA", "JFK", 0.0)] * 7 + [("AA", "JFK", 1.0)] * 3 + [("UA", "SFO", 0.0)] * 12
+    flights += [("UA", "JFK", 1.0)] * 2 + [("UA", "JFK", 0.0)] * 5 + [("DL", "ATL", 1.0)] * 2
+    df = spark.createDataFrame(flights, "carrier string, origin string, label double")
+    features = ("carrier", "origin")
+    assert models.weighted_rows(df, features).count() == 6
+    weighted = models.fit_cancellation_pipeline(df, features)
+    per_flight = models.Pipeline(stages=[*models._encoder(categorical=features), models.LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]).fit(df)
+    got = [r.probability[1] for r in weighted.transform(df).collect()]
+    want = [r.probability[1] for r in per_flight.transform(df).collect()]
+    # Same likelihood; only the feature scaling behind the small L2 penalty
+    # differs, so probabilities agree closely rather than exactly.
+    assert got == pytest.approx(want, abs=0.01)
