@@ -79,3 +79,29 @@ def file_stream_running_totals(spark: SparkSession, tables: str) -> DataFrame:
     counts = per_file_counts(file_lines(spark, tables))
     w = Window.partitionBy("airport_code").orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0)
     return counts.select("file_name", "airport_code", F.sum("flight_count").over(w).alias("running_total"))
+
+
+def per_file_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landed file: how many of its lines the traffic jobs can use.
+
+    ``lines`` counts each (file_name, line_number) once; ``usable_lines``
+    have origin and destination (eight fields); ``short_lines`` are
+    non-blank lines with fewer fields (cut off mid-line); ``blank_lines``
+    are empty or white space only; ``header_lines`` is 1 when the first
+    line's year field is not a number (a column header); ``cr_lines`` end
+    in a carriage return.  One partial and one final aggregate per file.
+    """
+    df = file_lines(spark, tables)
+    line = F.col("line")
+    blank = F.trim(line, F.lit(" \t\r\n\f\u000b")) == ""
+    usable = has_min_fields("line")
+    header = (F.col("line_number") == 1) & ~blank & to_decimal(field(java_split(line), "year")).isNull()
+    return df.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(usable, 1)).alias("usable_lines"),
+        F.count(F.when(~usable & ~blank, 1)).alias("short_lines"),
+        F.count(F.when(blank, 1)).alias("blank_lines"),
+        F.count(F.when(header, 1)).alias("header_lines"),
+        F.count(F.when(line.endswith("\r"), 1)).alias("cr_lines"),
+        F.max("line_number").alias("last_line_number"),
+    )

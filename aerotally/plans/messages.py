@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.lines import flight_date, utc_date
 from aerotally.operators.messages import COORDS, malformed_messages, split_messages, with_fields, fld
-from aerotally.plans.common import messages
+from aerotally.plans.common import messages, usable
 
 # Offsets per block when scanning a topic partition in offset order; bounds
 # the rows any one task sorts, however long a partition grows.
@@ -116,3 +117,30 @@ def out_of_order_timestamps(spark: SparkSession, tables: str, block: int = OFFSE
         F.count(F.when(regress, 1)).alias("regressions"),
         F.coalesce(F.max(F.when(regress, lag_s)), F.lit(0.0)).alias("max_regression_s"),
     )
+
+
+def late_message_share_per_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """How far flight dates stray from the day their message was stamped.
+
+    Per topic and UTC message day: usable messages with a real flight date
+    (each coordinate once), how many name an earlier or a later flight
+    date, the share that are late (earlier flight date) and the most days
+    late.  A streaming job keyed on flight date needs a watermark at least
+    that wide to keep late messages.
+    """
+    df = usable(
+        spark, tables, {"flight_date": flight_date(fld("flight_date"))}, keep=("timestamp",)
+    ).where(F.col("flight_date").isNotNull())
+    df = df.select(
+        "topic", utc_date("timestamp").alias("message_date"), "flight_date"
+    ).withColumn("days_late", F.datediff("message_date", "flight_date"))
+    return (
+        df.groupBy("topic", "message_date")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("days_late") > 0, 1)).alias("earlier_flight_date"),
+            F.count(F.when(F.col("days_late") < 0, 1)).alias("later_flight_date"),
+            F.greatest(F.max("days_late"), F.lit(0)).alias("max_days_late"),
+        )
+        .withColumn("late_share", F.col("earlier_flight_date") / F.col("messages"))
+    )
