@@ -40,19 +40,26 @@ def _pick(df: DataFrame, origin: Column | str | None, dest: Column | str | None,
 def default_route(spark: SparkSession, tables: str) -> dict[str, str]:
     """Parameters for a well-travelled connection when none are given:
     the busiest flight date, its busiest origin, that origin's busiest
-    destination as transit, and the transit's busiest onward destination."""
-    flown = legs(spark, tables)
-    day = top_k(flown.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n")),
+    destination as transit, and the transit's busiest onward destination.
+
+    Legs are read once into counts per (date, origin, dest), a table
+    bounded by the calendar and the route network; the four picks run on
+    that checkpointed table.
+    """
+    counts = legs(spark, tables).groupBy("flight_date", "origin", "dest").agg(
+        F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    day = top_k(counts.groupBy("flight_date").agg(F.sum("n").alias("n")),
                 [F.col("n").desc(), F.col("flight_date").asc()], 1).first()["flight_date"]
-    on_day = flown.where(F.col("flight_date") == day)
-    origin = top_k(on_day.groupBy(F.col("origin").alias("airport_code")).agg(F.count(F.lit(1)).alias("flight_count")),
-                   busiest_first(), 1).first()["airport_code"]
-    hop = top_k(on_day.where(F.col("origin") == origin).where(F.col("dest") != origin)
-                .groupBy(F.col("dest").alias("airport_code")).agg(F.count(F.lit(1)).alias("flight_count")),
-                busiest_first(), 1).first()["airport_code"]
-    onward = top_k(on_day.where((F.col("origin") == hop) & (F.col("dest") != hop) & (F.col("dest") != origin))
-                   .groupBy(F.col("dest").alias("airport_code")).agg(F.count(F.lit(1)).alias("flight_count")),
-                   busiest_first(), 1).first()["airport_code"]
+    on_day = counts.where(F.col("flight_date") == day)
+
+    def busiest(df: DataFrame, key: str) -> str:
+        totals = df.groupBy(F.col(key).alias("airport_code")).agg(F.sum("n").alias("flight_count"))
+        return top_k(totals, busiest_first(), 1).first()["airport_code"]
+
+    origin = busiest(on_day, "origin")
+    hop = busiest(on_day.where((F.col("origin") == origin) & (F.col("dest") != origin)), "dest")
+    onward = busiest(on_day.where((F.col("origin") == hop) & (F.col("dest") != hop) & (F.col("dest") != origin)),
+                     "dest")
     when = dt.date.fromisoformat(day).strftime("%d/%m/%Y")
     return {"origin": origin, "transit": hop, "dest": onward, "leg1_date": when, "leg2_date": when}
 
