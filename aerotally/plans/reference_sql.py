@@ -400,3 +400,15 @@ FROM consumer_runs c LEFT JOIN (
          CASE WHEN len(fields) >= 8 THEN unnest([fields[7], fields[8]]) END AS code FROM read) x
   ON x.run_id = c.run_id
 GROUP BY c.run_id"""
+
+
+# The steps of the ranking job, one statement each.
+MESSAGE_VALUES = PRELUDE + 'SELECT topic, "partition", "offset", line FROM decoded'
+TOPIC_SOURCE = MESSAGE_VALUES
+FIELD_KEY = PRELUDE + 'SELECT topic, "partition", "offset", fields[7] AS airport_code, 1 AS weight FROM usable'
+EXPLODE_ENDPOINTS = PRELUDE + 'SELECT topic, "partition", "offset", airport_code FROM endpoints'
+UNION_ENDPOINTS = EXPLODE_ENDPOINTS
+RESULT_RECORDS = PRELUDE + """
+SELECT airport_code AS airportcode, CAST(flight_count AS DOUBLE) AS flightcount FROM totals"""
+CONSOLE_PREVIEW = PRELUDE + """
+SELECT airport_code, flight_count FROM totals ORDER BY flight_count DESC, airport_code LIMIT 10"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerotally.plans import files, intake, intervals, messages, reference_sql as ref, reports, serving, traffic
+from aerotally.plans import files, intake, intervals, messages, reference_sql as ref, reports, serving, steps, traffic
 from tests.compare import assert_same, duck_connection
 
 CASES = {
@@ -52,6 +52,14 @@ CASES = {
     "per_file_airport_counts": (files.per_file_airport_counts, ref.PER_FILE_AIRPORT_COUNTS),
     "file_stream_running_totals": (files.file_stream_running_totals, ref.FILE_STREAM_RUNNING_TOTALS),
     "consumer_run_intake": (intake.consumer_run_intake, ref.CONSUMER_RUN_INTAKE),
+    "topic_source": (steps.topic_source, ref.TOPIC_SOURCE),
+    "message_values": (steps.message_values, ref.MESSAGE_VALUES),
+    "field_key": (steps.field_key, ref.FIELD_KEY),
+    "explode_endpoints": (steps.explode_endpoints, ref.EXPLODE_ENDPOINTS),
+    "union_endpoints": (steps.union_endpoints, ref.UNION_ENDPOINTS),
+    "result_records": (steps.result_records, ref.RESULT_RECORDS),
+    "console_preview": (lambda spark, tables: steps.console_preview(spark, tables, printer=lambda _: None),
+                        ref.CONSOLE_PREVIEW),
 }
 
 
@@ -67,7 +75,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 
 @pytest.mark.parametrize("name", ["airport_totals", "split_fields", "quarantine_malformed_messages",
-                                  "parse_flights", "backfill_serving_from_files", "serving_table_diff"])
+                                  "parse_flights", "backfill_serving_from_files", "serving_table_diff",
+                                  "message_values", "field_key", "union_endpoints"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     """The odd tables carry nulls, copies and repeated keys."""
     import os
