@@ -11,6 +11,7 @@ recomputes at most one step.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,18 @@ class _Steps:
     previous iterate with itself, so an uncut plan would double in size
     every step."""
 
+    def __init__(self):
+        self.prev: DataFrame | None = None
+
     def keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True)
+        # Held in storage while the checkpoint is written, so writing it
+        # reads the computed rows instead of running the join again.
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = held.checkpoint(eager=True)
+        if self.prev is not None:
+            self.prev.unpersist()
+        self.prev = held
+        return kept
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
