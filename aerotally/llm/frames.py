@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from aerotally.streaming.runs import new_run_folder
 
@@ -54,3 +57,28 @@ def numbered(rows: DataFrame, by: list[str], name: str, per_bucket: int = 1024)
         .withColumn(name, F.col("_start") + F.col("_within") - 1)
         .drop("_bucket", "_within", "_start")
     )
+
+
+def per_text(docs: DataFrame, answers: str, start, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and what a Python function says of each text.
+
+    ``start()`` runs once in each task and returns a function from a text (or
+    None) to a tuple in the order of ``answers``, a schema.  Rows travel in
+    Arrow batches and leave 1,000 at a time.
+    """
+    kept = docs.select(*keep, "text")
+    new = T._parse_datatype_string(answers)
+    schema = T.StructType([f for f in kept.schema.fields if f.name in keep] + new.fields)
+    types = [to_arrow_type(f.dataType) for f in new.fields]
+    names = schema.names
+
+    def run(batches):
+        answer = start()
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                rows = [answer(text) for text in part.column("text").to_pylist()]
+                found = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays([part.column(name) for name in keep] + found, names)
+
+    return kept.mapInArrow(run, schema)
