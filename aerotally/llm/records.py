@@ -16,6 +16,7 @@ name in the order of the table.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import zlib
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotally.llm.frames import stored
+
 RECORDS_PER_FILE = 5000
 KNOWN_PIECES = 1_000_000
 _HEAD = struct.Struct("<QI")
@@ -60,7 +63,7 @@ def unframed(data: bytes):
         at += length + 17
 
 
-class PieceEncoder(dict):
+class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece once.
 
     The tokenizer never joins a space and the visible character after it to
@@ -69,25 +72,45 @@ class PieceEncoder(dict):
     """
 
     def __init__(self, tokenizer_json: str, width: int):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = f"<u{width}"
         self.cut = re.compile(r" (?=\S)").split
+        self.known: dict[str, bytes] = {}
+        self.ends = {end: self.encoded(end) for end in ",."}
+        # A special token cuts the text it stands in, so it can part pieces.
+        special = [t for t in json.loads(tokenizer_json)["added_tokens"] if not (t["lstrip"] or t["rstrip"] or t["single_word"])]
+        self.mark, self.mark_id = (special[0]["content"], special[0]["id"]) if special else ("", -1)
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encoded(" " + piece)
-        return ids
-
-    def __call__(self, text: str) -> bytes:
-        if len(self) > KNOWN_PIECES:
-            self.clear()
-        first, *rest = self.cut(text)
-        return self.encoded(first) + b"".join(map(self.__getitem__, rest))
+    def learn(self, pieces: list[str]) -> None:
+        """Encodes pieces that follow a space, all in one text."""
+        plain = [p for p in pieces if self.mark and self.mark not in p]
+        if plain:
+            joined = self.mark.join([" " + p for p in plain])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int64)
+            marks = np.flatnonzero(ids == self.mark_id).tolist()
+            packed, size = ids.astype(self.kind).tobytes(), int(self.kind[2:])
+            for piece, low, high in zip(plain, [-1, *marks], [*marks, len(ids)]):
+                self.known[piece] = packed[(low + 1) * size : high * size]
+        for piece in pieces:
+            if piece not in self.known:
+                self.known[piece] = self.encoded(" " + piece)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        cut, known = [self.cut(text) for text in texts], self.known
+        new = {piece for first, *rest in cut for piece in rest if piece not in known}
+        # A comma or full stop after letters is a token of its own.
+        words = {piece: piece[:-1] for piece in new if piece[-1] in ",." and piece[:-1].isalpha()}
+        self.learn([p for p in {*(new - words.keys()), *words.values()} if p not in known])
+        for piece, word in words.items():
+            known[piece] = known[word] + self.ends[piece[-1]]
+        return [self.encoded(first) + b"".join([known[p] for p in rest]) for first, *rest in cut]
 
 
 _encoders: dict[tuple[int, int], PieceEncoder] = {}
@@ -118,7 +141,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int,
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500).to_pydict()
-                rows = [framed(i, encode(text or "") + end, width) for i, text in zip(part["doc_id"], part["text"])]
+                ids = encode([text or "" for text in part["text"]])
+                rows = [framed(doc_id, own + end, width) for doc_id, own in zip(part["doc_id"], ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
 
     (
@@ -180,6 +204,7 @@ def read_tokens(spark: SparkSession, folder: str, index: str) -> DataFrame:
         .select("file", part.alias("part"), piece.alias("piece"), "n")
         .select("file", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("file_start"))
     )
+    starts = stored(starts, "token_records")  # a row for each file, so the join need not move the ids
     records = _read(
         spark,
         folder,
