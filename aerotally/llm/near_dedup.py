@@ -11,8 +11,9 @@ matter.
 Signatures are cut into bands.  Documents that share a band are compared with
 one of them, the band's centre, by the overlap of their multisets.  Where a
 band still holds several classes after that, the members outside its largest
-class are compared with the rest, so no similar pair that shares a band is
-left out, while a large class is never expanded into pairs.
+class are compared with a few more of its members, and what then remains
+outside with all members of other classes that can be similar.  So no similar pair that shares a
+band is left out, while a large class is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ SIMILAR = 0.8
 BANDS, BAND_ROWS = 24, 6
 COMPONENTS = BANDS * BAND_ROWS
 CHUNK_BYTES = 2_000_000
+MORE_CENTRES = 8
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
@@ -176,22 +178,22 @@ def signed(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "text").mapInArrow(run, "node binary, keys array<long>").select("node", F.explode("keys").alias("key"))
 
 
-def similar(pairs: DataFrame, nodes: DataFrame, least: float = SIMILAR) -> DataFrame:
-    """The pairs (src, dst) whose texts are at least ``least`` similar."""
+def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (src, dst) with the similarity of their texts."""
 
     def run(batches):
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("src", "dst")] + [_encoded(batch.column(c)) for c in ("left", "right")]
             for src, dst, left, right in _chunks(columns, 2):
-                found = np.flatnonzero(similarities(left, right) >= least - 1e-12)
-                yield pa.RecordBatch.from_arrays([pa.array([c[i] for i in found], pa.binary()) for c in (src, dst)], ["src", "dst"])
+                nodes = [pa.array(c, pa.binary()) for c in (src, dst)]
+                yield pa.RecordBatch.from_arrays([*nodes, pa.array(similarities(left, right))], ["src", "dst", "similarity"])
 
     named = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     texts = stored(nodes.join(named, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")), "near_dedup")
     both = pairs.join(texts.withColumnsRenamed({"node": "dst", "text": "right"}), "dst").join(
         texts.withColumnsRenamed({"node": "src", "text": "left"}), "src"
     )
-    return both.select("src", "dst", "left", "right").mapInArrow(run, "src binary, dst binary")
+    return both.select("src", "dst", "left", "right").mapInArrow(run, "src binary, dst binary, similarity double")
 
 
 def classes(nodes: DataFrame) -> DataFrame:
@@ -203,26 +205,54 @@ def classes(nodes: DataFrame) -> DataFrame:
     bands = stored(bands.distinct(), "near_dedup")
     centres = bands.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last")
     shared = stored(bands.join(centres.select("key", "centre"), "key"), "near_dedup")
-    compared = shared.where("node <> centre").select(F.col("node").alias("src"), F.col("centre").alias("dst")).distinct()
-    links = stored(similar(stored(compared, "near_dedup"), nodes), "near_dedup")
+    to_centre = shared.where("node <> centre").select(F.col("node").alias("src"), F.col("centre").alias("dst")).distinct()
+    known = stored(compared(stored(to_centre, "near_dedup"), nodes), "near_dedup")
+    links = known.where(F.col("similarity") >= SIMILAR).select("src", "dst")
     members = shared.select(F.col("node").alias("id")).distinct()
     labels = stored(connected_components(members, links), "near_dedup")
-    # Bands in which several classes meet: whatever is outside the largest is
-    # compared with all members of other classes but the centre, which is done.
+    # Some texts miss a band's centre and still belong to its largest class.  A
+    # few more members of that class find most of them at a linear cost.
+    held = _several_classes(shared, labels)
+    picks = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("order"), "node"))["node"].alias(f"pick{i}") for i in range(MORE_CENTRES)]
+    centres = held.where("label = largest").groupBy("key").agg(*picks)
+    centres = centres.select("key", F.explode(F.array(*[f"pick{i}" for i in range(MORE_CENTRES)])).alias("dst"))
+    outside = held.where("label <> largest").select("key", F.col("node").alias("src"))
+    labels, links = _joined(outside.join(centres, "key"), nodes, members, links, labels)
+    # What is still outside is compared with all members of other classes that
+    # can be similar.  1 - similarity is a distance, so two texts are at least
+    # as far apart as their distances from the centre differ.
+    from_centre = known.select(F.col("src").alias("node"), F.col("dst").alias("centre"), (1 - F.col("similarity")).alias("far"))
+    held = stored(_several_classes(shared, labels).join(from_centre, ["node", "centre"]), "near_dedup")
+    outside = held.where("label <> largest").select("key", F.col("node").alias("src"), F.col("label").alias("own"), F.col("far").alias("own_far"))
+    others = held.select("key", F.col("node").alias("dst"), "label", "largest", "far")
+    crossing = (F.col("own") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("src") < F.col("dst")))
+    near = F.abs(F.col("own_far") - F.col("far")) <= 1 - SIMILAR + 1e-9
+    labels, _ = _joined(outside.join(others, "key").where(crossing & near), nodes, members, links, labels)
+    return labels.select(F.col("id").alias("node"), "label")
+
+
+def _several_classes(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members (key, node, label, largest) of bands that hold several classes.
+
+    Centres are left out, as they have been compared with all others.
+    """
     labelled = shared.join(labels, shared.node == labels.id).select("key", "node", "centre", "label")
     sizes = labelled.groupBy("key", "label").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
-    mixed_bands = stored(labelled.join(largest.where("classes > 1").select("key", "largest"), "key").where("node <> centre"), "near_dedup")
-    outside = mixed_bands.where("label <> largest").select("key", F.col("node").alias("src"), F.col("label").alias("own"))
-    others = mixed_bands.select("key", F.col("node").alias("dst"), "label", "largest")
-    crossing = (F.col("own") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("src") < F.col("dst")))
-    late = outside.join(others, "key").where(crossing).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-    late = stored(late, "near_dedup")
-    if not late.isEmpty():
-        more = stored(similar(late, nodes), "near_dedup")
-        if not more.isEmpty():
-            labels = connected_components(members, links.unionByName(more))
-    return labels.select(F.col("id").alias("node"), "label")
+    held = labelled.join(largest.where("classes > 1").select("key", "largest"), "key").where("node <> centre")
+    return stored(held.select("key", "node", "centre", "label", "largest"), "near_dedup")
+
+
+def _joined(pairs: DataFrame, nodes: DataFrame, members: DataFrame, links: DataFrame, labels: DataFrame):
+    """Labels and links after comparing ``pairs`` (src, dst) as well."""
+    pairs = stored(pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "near_dedup")
+    if pairs.isEmpty():
+        return labels, links
+    more = stored(compared(pairs, nodes), "near_dedup").where(F.col("similarity") >= SIMILAR).select("src", "dst")
+    if more.isEmpty():
+        return labels, links
+    links = links.unionByName(more)
+    return stored(connected_components(members, links), "near_dedup"), links
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
