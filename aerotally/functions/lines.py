@@ -37,14 +37,15 @@ FLIGHT_FIELDS = {
 # Origin (6) and destination (7) must both be present.
 MIN_FIELDS = 8
 
+# Patterns end in \z: $ would also match before a final carriage return.
 # A decimal number: optional sign, digits with an optional fraction.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number whose fraction, if any, is all zeros.
-_WHOLE = r"^[+-]?([0-9]+(\.0*)?|\.0+)$"
+_WHOLE = r"^[+-]?([0-9]+(\.0*)?|\.0+)\z"
 # HHmm from 0 to 2400 with minutes below 60, one to four digits.
-_HHMM = r"^([0-9]|[0-9]?[0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9]|2400)$"
+_HHMM = r"^([0-9]|[0-9]?[0-5][0-9]|([01][0-9]|2[0-3])[0-5][0-9]|2400)\z"
 # yyyy-MM-dd written with exactly four, two and two digits.
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # White space trimmed from numeric fields (space, tab, CR, LF, FF, VT).
 _SPACE = " \t\r\n\f\u000b"
 
@@ -67,7 +68,7 @@ def java_split(line: Column | str) -> Column:
     line = _col(line)
     # Null splits to null; only a non-empty line of commas needs the empty
     # array (Spark's split would give one empty field).
-    return F.when(line.rlike("^,+$"), F.array().cast("array<string>")).otherwise(
+    return F.when(line.rlike(r"^,+\z"), F.array().cast("array<string>")).otherwise(
         F.split(F.rtrim(line, F.lit(",")), ",", -1)
     )
 

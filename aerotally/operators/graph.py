@@ -85,7 +85,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     passes ``damping`` of its score along out-edges in proportion to weight;
     nodes without out-edges spread theirs evenly; every node also receives
     ``(1 - damping) / N``.  Iterates until the summed absolute change is
-    below ``tol``.  One aggregation per step yields both the change and the
+    below ``tol``, and fails if ``max_iter`` steps don't get there.  One aggregation per step yields both the change and the
     next step's dangling mass.
     """
     n = nodes.count()
@@ -114,5 +114,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ).first()
         ranks = nxt.drop("prev")
         if delta < tol:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
+    raise RuntimeError(f"scores still change by {delta} after {max_iter} steps; allow more steps or a larger tol")

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SERVING_COLUMNS = {"code": "airportcode", "count": "flightcount"}
 
 
 def to_serving_rows(totals: DataFrame, code: str = "airport_code", count: str = "flight_count",

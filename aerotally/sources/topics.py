@@ -54,18 +54,21 @@ def kafka_stream(
     group_id_prefix: str | None = None,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to Kafka topics as a stream with the Kafka record schema.
 
     ``from_start`` maps to ``startingOffsets`` (earliest or latest); it only
-    applies to a new checkpoint, a restart resumes from the checkpoint.
+    applies to a new checkpoint, a restart resumes from the checkpoint.  The
+    stream fails if unread messages have expired, since totals would silently
+    lack them; ``fail_on_data_loss=False`` accepts the gap.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest" if from_start else "latest")
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)

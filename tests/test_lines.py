@@ -90,3 +90,9 @@ def test_field_and_result_line(spark):
     r = df.select(field(java_split("line"), "origin"), field(java_split("line"), 11),
                   result_line(F.lit(" atl"), F.lit(3)), result_line(F.lit("ATL"), F.lit(3), "pair")).first()
     assert tuple(r) == ("ATL", None, " atl, 3", "(ATL,3)")
+
+
+def test_commas_before_a_carriage_return_are_fields(spark):
+    """The carriage return is text of the last field, so no field is dropped."""
+    row = spark.createDataFrame([(",,,,,,,,,,,\r",)], "line string").select(java_split("line").alias("f")).first()
+    assert row["f"] == [""] * 11 + ["\r"]
