@@ -8,9 +8,8 @@ restarted job resumes where it stopped and no message counts twice.
 
 Exports can hold exact copies of a message.  Kafka never delivers an
 offset twice to one checkpointed query, so copies only come from
-overlapping exports; ``dedupe_within`` drops copies that arrive within that
-processing-time span of each other (always including copies in the same
-trigger) with state that expires, instead of remembering every message.
+overlapping exports.  They are dropped whenever they arrive, which keeps a
+state row for each message; ``dedupe_within`` can bound that.
 """
 
 from __future__ import annotations
@@ -32,6 +31,9 @@ from aerotally.streaming.sinks import VersionedTable, console_top, counts_as_lin
 
 Printer = Callable[[str], None]
 
+# Copies of a message count once, however far apart they arrive.
+EVER = "ever"
+
 
 def _start(df: DataFrame, *, checkpoint: str, trigger: Mapping, mode: str = "append",
            each_batch=None, name: str | None = None, fmt: str | None = None, path: str | None = None,
@@ -61,9 +63,17 @@ def checked(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
 
 
 def once_per_message(df: DataFrame, dedupe_within: str | None) -> DataFrame:
-    """Drop copies of a (topic, partition, offset) seen within the span."""
+    """Drop copies of a (topic, partition, offset).
+
+    By default copies are dropped whenever they arrive, at the cost of one
+    state row for each message.  A span such as ``"1 hour"`` bounds the state
+    for feeds whose copies arrive that close together, and None turns this off
+    for Kafka, which never sends an offset twice to a checkpointed query.
+    """
     if not dedupe_within:
         return df
+    if dedupe_within == EVER:
+        return df.dropDuplicates(COORDS)
     return (
         df.withColumn("_seen_at", F.current_timestamp())
         .withWatermark("_seen_at", dedupe_within)
@@ -73,7 +83,7 @@ def once_per_message(df: DataFrame, dedupe_within: str | None) -> DataFrame:
 
 
 def running_airport_totals(records: DataFrame, *, on_malformed: str = "skip",
-                           dedupe_within: str | None = "10 minutes") -> DataFrame:
+                           dedupe_within: str | None = EVER) -> DataFrame:
     """Streaming departures-plus-arrivals totals per airport (complete mode)."""
     df = checked(records, on_malformed).select(*COORDS, fld("origin").alias("origin"), fld("dest").alias("dest"))
     df = once_per_message(df, dedupe_within)
@@ -88,7 +98,7 @@ def airport_popularity(
     trigger: Mapping = AVAILABLE_NOW,
     top_n: int = 10,
     on_malformed: str = "skip",
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
     printer: Printer = print,
 ) -> StreamingQuery:
     """Keep running airport totals; each trigger print the ``top_n`` busiest
@@ -112,7 +122,7 @@ def traffic_monitor(
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
     preview: int = 10,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
     printer: Printer = print,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Two queries over one subscription: distinct airports per trigger, and
@@ -145,7 +155,7 @@ def ingest_flights(
     quarantine_path: str,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Land typed flights partitioned by flight date, and malformed messages
     with their reason in a quarantine table.  Both use Spark's file sink,
@@ -173,7 +183,7 @@ def republish_clean_lines(
     clean_topic: str = "flights_clean",
     dead_letter_topic: str = "flights_dead_letter",
     trigger: Mapping = AVAILABLE_NOW,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Publish usable lines keyed ``carrier-flightnum-date`` to a clean topic
     and malformed messages unchanged to a dead-letter topic (folder-backed
@@ -231,7 +241,7 @@ def upsert_daily_airport_traffic(
     table: VersionedTable,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
 ) -> StreamingQuery:
     """Departures and arrivals per (flight date, airport), upserted each
     trigger for the rows that trigger changed; late flight dates update
@@ -268,7 +278,7 @@ def delay_alerts(
     checkpoint: str,
     threshold: float = 60.0,
     trigger: Mapping = AVAILABLE_NOW,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
 ) -> StreamingQuery:
     """Append an alert row for every message departing ``threshold`` late."""
     from aerotally.plans.reports import delay_alerts_from
@@ -372,7 +382,7 @@ def changed_airport_totals(
     path: str,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
-    dedupe_within: str | None = "10 minutes",
+    dedupe_within: str | None = EVER,
 ) -> StreamingQuery:
     """After each trigger, the new running totals of the airports it changed
     (update mode), appended with the trigger's number."""
