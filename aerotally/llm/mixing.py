@@ -111,7 +111,9 @@ def split_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
         .agg(F.sort_array(F.collect_list(F.struct("number", "quota"))).alias("quotas"))
         .select(F.lit(0).cast("long").alias("low"), F.lit(shards).cast("long").alias("high"), "quotas")
     )
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level % 6 == 5:  # the tree grows from one row, so spread its branches
+            nodes = nodes.repartition(2**level // 4, "low")
         nodes = nodes.withColumn("middle", middle).withColumn("left", left).select(halves).where("high > low")
     return nodes.select(F.col("low").alias("shard"), F.inline("quotas")).withColumnRenamed("quota", "taken")
 
@@ -150,8 +152,9 @@ def planned(
     """
     docs = docs.drop("size", "source_size", "target")
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = sized.withColumn("_same", F.xxhash64("text"))  # so that the text itself need not be shuffled
     lots = max(1, -(-docs.count() // 1024))
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lots))
+    lot = F.pmod(F.xxhash64("doc_id", "_same"), F.lit(lots))
     lot_sizes = stored(sized.groupBy("source", lot.alias("_lot")).agg(F.sum("size").alias("lot_size")), "mixing")
     width = F.greatest(F.least(F.lit(block_words), F.floor(F.col("source_size") / least_blocks)), F.lit(1)).cast("long")
     blocks = F.ceil(F.col("source_size") / F.col("_width")).cast("long")
@@ -173,14 +176,14 @@ def planned(
         sources.select(F.col("source").alias("_named"), F.col("number").alias("_number"), "source_size", "target", "_width"),
         F.col("_source").eqNullSafe(F.col("_named")),
     )
-    order = Window.partitionBy("source", "_lot").orderBy("doc_id", "size", F.xxhash64("text"))
+    order = Window.partitionBy("source", "_lot").orderBy("doc_id", "size", "_same")
     placed = (
         sized.withColumn("_lot", lot)
         .withColumn("_turn", F.row_number().over(order))
         .withColumn("_words_before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
         .join(known, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_lot") == F.col("_of")))
         .withColumn("_start", F.col("_lot_start") + F.col("_words_before"))
-        .drop("_source", "_of", "_named", "_lot_start", "_words_before")
+        .drop("_source", "_of", "_named", "_lot_start", "_words_before", "_same")
     )
     return placed, draws(sources, total, max(1, -(-total // shard_blocks)), seed)
 
@@ -193,6 +196,7 @@ def draws(sources: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
         .withColumn("first", F.coalesce(F.sum("taken").over(earlier), F.lit(0)))
         .join(sources.select("number", "blocks"), "number")
     )
+    ranges = ranges.repartition(1 + shards // 16, "shard")  # a task draws the blocks of about 16 shards
     drawn = ranges.select(
         "number", "shard", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("taken") - 1)).alias("draw")
     ).withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
