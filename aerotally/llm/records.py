@@ -16,7 +16,6 @@ name in the order of the table.
 
 from __future__ import annotations
 
-import json
 import re
 import struct
 import zlib
@@ -77,25 +76,27 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = f"<u{width}"
         self.cut = re.compile(r" (?=\S)").split
+        self.space = re.compile(r"\s").search
         self.known: dict[str, bytes] = {}
         self.ends = {end: self.encoded(end) for end in ",."}
-        # A special token cuts the text it stands in, so it can part pieces.
-        special = [t for t in json.loads(tokenizer_json)["added_tokens"] if not (t["lstrip"] or t["rstrip"] or t["single_word"])]
-        self.mark, self.mark_id = (special[0]["content"], special[0]["id"]) if special else ("", -1)
+        # Byte-level vocabularies write the space before a word as this letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def learn(self, pieces: list[str]) -> None:
-        """Encodes pieces that follow a space, all in one text."""
-        plain = [p for p in pieces if self.mark and self.mark not in p]
+        """Encodes pieces that follow a space, those without white space all in one text."""
+        plain = [p for p in pieces if p.isalnum() or not self.space(p)]
         if plain:
-            joined = self.mark.join([" " + p for p in plain])
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int64)
-            marks = np.flatnonzero(ids == self.mark_id).tolist()
-            packed, size = ids.astype(self.kind).tobytes(), int(self.kind[2:])
-            for piece, low, high in zip(plain, [-1, *marks], [*marks, len(ids)]):
-                self.known[piece] = packed[(low + 1) * size : high * size]
+            joined = " " + " ".join(plain)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
+            starts, packed, size = np.flatnonzero(self.begins[ids]), ids.tobytes(), ids.itemsize
+            if len(starts) == len(plain):
+                cuts = [*(starts * size).tolist(), len(packed)]
+                self.known.update(zip(plain, [packed[low:high] for low, high in zip(cuts, cuts[1:])]))
         for piece in pieces:
             if piece not in self.known:
                 self.known[piece] = self.encoded(" " + piece)
@@ -104,13 +105,14 @@ class PieceEncoder:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         cut, known = [self.cut(text) for text in texts], self.known
-        new = {piece for first, *rest in cut for piece in rest if piece not in known}
+        firsts = [pieces.pop(0) for pieces in cut]
+        new = set().union(*cut) - known.keys()
         # A comma or full stop after letters is a token of its own.
         words = {piece: piece[:-1] for piece in new if piece[-1] in ",." and piece[:-1].isalpha()}
         self.learn([p for p in {*(new - words.keys()), *words.values()} if p not in known])
         for piece, word in words.items():
             known[piece] = known[word] + self.ends[piece[-1]]
-        return [self.encoded(first) + b"".join([known[p] for p in rest]) for first, *rest in cut]
+        return [self.encoded(first) + b"".join(map(known.__getitem__, rest)) for first, rest in zip(firsts, cut)]
 
 
 _encoders: dict[tuple[int, int], PieceEncoder] = {}
