@@ -36,20 +36,6 @@ def usable_predicate() -> Column:
     return F.col("value").isNotNull() & has_min_fields("line")
 
 
-def spread(df: DataFrame, keys: list[str] = COORDS) -> DataFrame:
-    """Hash-spread a scan that yields fewer tasks than the cluster has cores.
-
-    Large inputs arrive in many splits and are left alone.  A small input
-    stored as one row group would otherwise parse in a single task; spreading
-    it by the message coordinates also pre-partitions it for deduplication,
-    which then needs no further exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df
-
-
 def distinct_messages(
     messages: DataFrame,
     columns: Mapping[str, Column] | None = None,

@@ -6,13 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from aerotally.operators.messages import distinct_messages, fld, spread
+from aerotally.operators.messages import distinct_messages, fld
 from aerotally.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored topic export, spread over the cores when it is small."""
-    return spread(read_table(spark, tables, "flight_messages"))
+    """The stored topic export."""
+    return read_table(spark, tables, "flight_messages")
 
 
 def usable(

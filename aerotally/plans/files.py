@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.lines import field, flight_date, has_min_fields, java_split, to_decimal, to_whole
-from aerotally.operators.messages import spread
 from aerotally.operators.traffic import explode_endpoints
 from aerotally.sources.tables import read_table
 
@@ -15,8 +14,7 @@ FILE_KEYS = ["file_name", "line_number"]
 
 def file_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Landed lines, each (file_name, line_number) once."""
-    lines = spread(read_table(spark, tables, "flight_files"), FILE_KEYS)
-    return lines.select(*FILE_KEYS, "line").distinct()
+    return read_table(spark, tables, "flight_files").select(*FILE_KEYS, "line").distinct()
 
 
 def usable_lines(lines: DataFrame, keep=("file_name",)) -> DataFrame:
@@ -65,18 +63,13 @@ def per_file_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def per_file_airport_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Departures plus arrivals per landed file and airport."""
-    return per_file_counts(file_lines(spark, tables))
-
-
-def file_stream_running_totals(spark: SparkSession, tables: str) -> DataFrame:
+def running_file_totals(counts: DataFrame) -> DataFrame:
     """Running airport totals after each file, files taken in name order.
 
-    Per-file counts are aggregated first; the running sum then runs per
-    airport over its files (one row per file that named it).
+    ``counts(file_name, airport_code, flight_count)`` has one row per file
+    that named an airport, so the window runs over few rows, and a file that
+    lands late takes its place in the order.
     """
-    counts = per_file_counts(file_lines(spark, tables))
     w = Window.partitionBy("airport_code").orderBy("file_name").rowsBetween(Window.unboundedPreceding, 0)
     return counts.select("file_name", "airport_code", F.sum("flight_count").over(w).alias("running_total"))
 

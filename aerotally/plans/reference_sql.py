@@ -412,3 +412,24 @@ RESULT_RECORDS = PRELUDE + """
 SELECT airport_code AS airportcode, CAST(flight_count AS DOUBLE) AS flightcount FROM totals"""
 CONSOLE_PREVIEW = PRELUDE + """
 SELECT airport_code, flight_count FROM totals ORDER BY flight_count DESC, airport_code LIMIT 10"""
+
+# Messages from the first offset stamped at or after a moment, per topic partition.
+_TAIL = """(SELECT topic, "partition", min("offset") AS first_offset FROM msgs
+  WHERE "timestamp" >= TIMESTAMPTZ '{}' GROUP BY 1, 2)"""
+
+START_POSITION = PRELUDE + f"""
+SELECT 'earliest' AS start_mode, airport_code, flight_count FROM totals
+UNION ALL
+SELECT 'latest', airport_code, count(*) FROM endpoints e JOIN {_TAIL.format('2026-03-16 00:00:00+00')} t
+  ON e.topic = t.topic AND e."partition" = t."partition" AND e."offset" >= t.first_offset
+GROUP BY airport_code"""
+
+GROUP_SUBSCRIPTION = PRELUDE + " UNION ALL ".join(
+    f"""
+SELECT TIMESTAMPTZ '{at}' AS launched_at, m.topic, m."partition", min(m."offset") AS first_offset,
+       max(m."offset") AS last_offset, count(*) AS messages
+FROM msgs m JOIN {_TAIL.format(at)} t
+  ON m.topic = t.topic AND m."partition" = t."partition" AND m."offset" >= t.first_offset
+GROUP BY 2, 3"""
+    for at in ("2026-03-09 00:00:00+00", "2026-03-16 00:00:00+00")
+)

@@ -178,23 +178,6 @@ def delay_alerts_from(df: DataFrame, threshold: float = 60.0) -> DataFrame:
     ).where(F.col("dep_delay") >= threshold)
 
 
-def delay_alerts(spark: SparkSession, tables: str, threshold: float = 60.0) -> DataFrame:
-    """Every message departing ``threshold`` minutes late or more."""
-    df = usable(
-        spark,
-        tables,
-        {
-            "flight_date": fld("flight_date"),
-            "carrier": fld("carrier"),
-            "flight_num": fld("flight_num"),
-            "origin": fld("origin"),
-            "dest": fld("dest"),
-            "dep_delay": _num("dep_delay"),
-        },
-    )
-    return df.where(F.col("dep_delay") >= threshold)
-
-
 def airport_delay_anomalies(
     spark: SparkSession, tables: str, z: float = 3.0, min_departures: int = 20
 ) -> DataFrame:

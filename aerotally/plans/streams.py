@@ -9,23 +9,32 @@ outputs go to a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.lines import decode_utf8
-from aerotally.plans.files import FILE_KEYS
+from aerotally.plans.files import FILE_KEYS, running_file_totals
 from aerotally.sources.tables import read_table
-from aerotally.sources.topics import folder_stream, publish_to_folder, read_topic
+from aerotally.sources.topics import folder_stream, publish_new, read_topic, replay_from_start, tail_marks
 from aerotally.streaming import jobs
 from aerotally.streaming.runs import new_run_folder
 from aerotally.streaming.sinks import VersionedTable
 
 MESSAGES_FILE = "flight_messages.parquet"
+FILES_FILE = "flight_files.parquet"
 
 
-def message_stream(spark: SparkSession, tables: str, topics=None) -> DataFrame:
+def message_stream(spark: SparkSession, tables: str, topics=None, start_at: DataFrame | None = None) -> DataFrame:
     """The stored export as a stream of topic records."""
-    return folder_stream(spark, tables, topics, file_glob=MESSAGES_FILE)
+    return folder_stream(spark, tables, topics, file_glob=MESSAGES_FILE, start_at=start_at)
+
+
+def tail_position(spark: SparkSession, tables: str, at: dt.datetime, folder: str) -> DataFrame:
+    """Where a subscriber that starts at the tail at ``at`` begins, stored in ``folder``."""
+    tail_marks(read_table(spark, tables, "flight_messages"), at).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def serving_table(spark: SparkSession, tables: str, run: str) -> VersionedTable:
@@ -105,9 +114,9 @@ def upsert_daily_airport_traffic(spark: SparkSession, tables: str) -> DataFrame:
 def watermarked_hourly_departures(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly departures per origin finalised by an event-time watermark."""
     run = new_run_folder(spark, "watermarked_hourly_departures")
-    q = jobs.watermarked_hourly_departures(message_stream(spark, tables), path=f"{run}/hourly",
-                                           checkpoint=f"{run}/checkpoint")
-    q.awaitTermination()
+    for q in jobs.watermarked_hourly_departures(message_stream(spark, tables), path=f"{run}/hourly",
+                                                misdated_path=f"{run}/misdated", checkpoint=f"{run}/checkpoint"):
+        q.awaitTermination()
     return spark.read.parquet(f"{run}/hourly")
 
 
@@ -115,11 +124,81 @@ def publish_flight_files(spark: SparkSession, tables: str, topic: str = "flights
     """Publish every landed line as a keyless message, then read the topic."""
     run = new_run_folder(spark, "publish_flight_files")
     lines = read_table(spark, tables, "flight_files").select(*FILE_KEYS, "line")
-    publish_to_folder(jobs.publish_lines(lines, topic), f"{run}/topics")
+    publish_new(jobs.publish_lines(lines, topic), f"{run}/topics")
     back = read_topic(spark, f"{run}/topics", topic)
     return back.select("topic", decode_utf8("value").alias("line"))
 
 
+def running_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """The newest running total of every airport the stream counted."""
+    run = new_run_folder(spark, "running_totals")
+    jobs.changed_airport_totals(message_stream(spark, tables), path=f"{run}/changes",
+                                checkpoint=f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/changes").groupBy("airport_code").agg(
+        F.max_by("flight_count", "trigger").alias("flight_count")
+    )
+
+
+def delay_alerts(spark: SparkSession, tables: str, threshold: float = 60.0) -> DataFrame:
+    """The alerts streamed out for messages departing ``threshold`` minutes late or more."""
+    run = new_run_folder(spark, "delay_alerts")
+    jobs.delay_alerts(message_stream(spark, tables), path=f"{run}/alerts", checkpoint=f"{run}/checkpoint",
+                      threshold=threshold).awaitTermination()
+    return spark.read.parquet(f"{run}/alerts")
+
+
+def start_position(spark: SparkSession, tables: str,
+                   subscribed_at: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Airport totals of the ranking job started mid-stream, once replaying
+    history and once from the tail, to see what a start without replay misses."""
+    run = new_run_folder(spark, "start_position")
+    tail = tail_position(spark, tables, subscribed_at, f"{run}/tail")
+    found = []
+    for flag, mode in (("Y", "earliest"), ("N", "latest")):
+        table = VersionedTable(spark, f"{run}/{mode}/serving", "airportcode")
+        table.create_if_missing(spark.createDataFrame([], "airportcode string, flightcount double"))
+        records = message_stream(spark, tables, start_at=None if replay_from_start(flag) else tail)
+        jobs.airport_popularity(records, table=table, checkpoint=f"{run}/{mode}/checkpoint", printer=_quiet).awaitTermination()
+        found.append(table.read().select(F.lit(mode).alias("start_mode"), F.col("airportcode").alias("airport_code"),
+                                         F.col("flightcount").cast("long").alias("flight_count")))
+    return found[0].unionByName(found[1])
+
+
+def group_subscription(spark: SparkSession, tables: str, launches: tuple[dt.datetime, ...] = (
+        dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))) -> DataFrame:
+    """What each launch of a job reads when it subscribes as a new group.
+
+    A new group has no stored position, so it starts at the tail and shares
+    nothing with the groups before it."""
+    run = new_run_folder(spark, "group_subscription")
+    found = None
+    for number, launched_at in enumerate(launches):
+        group = f"{run}/group-{number}"
+        tail = tail_position(spark, tables, launched_at, f"{group}/tail")
+        jobs.partition_reads(message_stream(spark, tables, start_at=tail), path=f"{group}/reads",
+                             checkpoint=f"{group}/checkpoint").awaitTermination()
+        reads = spark.read.parquet(f"{group}/reads").select(F.lit(launched_at).alias("launched_at"), "*")
+        found = reads if found is None else found.unionByName(reads)
+    return found
+
+
+def per_file_airport_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Departures plus arrivals per landed file and airport, each file streamed once."""
+    run = new_run_folder(spark, "per_file_airport_counts")
+    schema = "file_name string, line_number long, line string"
+    lines = spark.readStream.schema(schema).option("pathGlobFilter", FILES_FILE).parquet(tables)
+    jobs.file_airport_counts(lines.dropDuplicates(FILE_KEYS), path=f"{run}/counts",
+                             checkpoint=f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/counts").groupBy("file_name", "airport_code").agg(
+        F.sum("flight_count").alias("flight_count")
+    )
+
+
+def file_stream_running_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Running airport totals after each landed file, over the counts the file stream stored."""
+    return running_file_totals(per_file_airport_counts(spark, tables))
+
+
 def text_snapshot_subdir(spark: SparkSession, tables: str) -> DataFrame:
     """Origin and destination counts written to two sibling subfolders."""
     from aerotally.plans.common import routes

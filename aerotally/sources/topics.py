@@ -9,8 +9,10 @@ contract over Parquet files (a topic export, or topics published by
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +29,9 @@ KAFKA_SCHEMA = T.StructType(
     ]
 )
 
-# Topic partitions used when publishing to a folder-backed topic.
-DEFAULT_PARTITIONS = 6
+
+# The part of a generated row id that counts rows within a partition.
+OFFSET_BITS = (1 << 33) - 1
 
 
 def parse_topic_list(topics: str) -> list[str]:
@@ -86,13 +89,15 @@ def folder_stream(
     *,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    start_after: DataFrame | None = None,
+    start_at: DataFrame | None = None,
 ) -> DataFrame:
     """Stream records of a Parquet folder with the Kafka record schema.
 
-    ``topics`` keeps only the named topics (exact names).  ``start_after``
-    holds (topic, partition, offset) high-water marks recorded when a
-    subscriber started at the tail; only later offsets are read.
+    ``topics`` keeps only the named topics (exact names).  ``start_at``
+    holds the first (topic, partition, offset) to read, see
+    :func:`tail_marks`; partitions it lacks are read from their beginning.
+    Like a subscriber's position it has to outlive restarts, so pass a stored
+    table.
     """
     reader = spark.readStream.schema(KAFKA_SCHEMA)
     if file_glob:
@@ -102,17 +107,24 @@ def folder_stream(
     df = reader.parquet(folder).select(*KAFKA_SCHEMA.fieldNames())
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
-    if start_after is not None:
-        marks = start_after.select("topic", "partition", F.col("offset").alias("_mark"))
+    if start_at is not None:
+        marks = start_at.select("topic", "partition", F.col("offset").alias("_mark"))
         df = df.join(marks, ["topic", "partition"], "left").where(
-            F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))
+            F.col("_mark").isNull() | (F.col("offset") >= F.col("_mark"))
         ).drop("_mark")
     return df
 
 
-def tail_marks(records: DataFrame) -> DataFrame:
-    """Highest offset per topic partition: where a tail subscriber starts."""
-    return records.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+def tail_marks(records: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """The offset per topic partition from which a tail subscriber reads.
+
+    That is the first offset stamped at or after ``at``, and the next one to
+    come if there is none or no ``at``.
+    """
+    coming = F.max("offset") + 1
+    if at is not None:
+        coming = F.coalesce(F.min(F.when(F.col("timestamp") >= F.lit(at), F.col("offset"))), coming)
+    return records.groupBy("topic", "partition").agg(coming.alias("offset"))
 
 
 def as_records(
@@ -123,24 +135,25 @@ def as_records(
     key: str | None = None,
     order: Iterable[str] = (),
     group: str | None = None,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows as topic records: UTF-8 value, optional key, partition, offset.
 
     Records are hash-partitioned on ``key`` (or ``group`` for keyless
     records, so a group stays in one partition) and numbered in ``order``
-    within each partition, so a reader sees each group in its order.
+    within each partition, so a reader sees each group in its order.  Without
+    ``partitions`` the session's shuffle settings and the input's size decide.
     """
     route = F.col(key) if key else (F.col(group) if group else F.rand(seed=17))
-    spread = df.repartition(partitions, route)
+    routed = df.repartition(partitions, route) if partitions else df.repartition(route)
     if order:
-        spread = spread.sortWithinPartitions(*order)
-    return spread.select(
+        routed = routed.sortWithinPartitions(*order)
+    return routed.select(
         (F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")).alias("key"),
         F.encode(F.col(value), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSET_BITS)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
@@ -151,6 +164,24 @@ def publish_to_folder(records: DataFrame, folder: str, mode: str = "append") ->
     records.write.mode(mode).parquet(folder)
 
 
+def publish_new(records: DataFrame, folder: str) -> None:
+    """Append newly made records to a folder-backed topic.
+
+    Their offsets continue after those stored, so no two messages share an
+    identity.  One publisher at a time may write to a folder.
+    """
+    try:
+        marks = tail_marks(read_topic(records.sparkSession, folder)).withColumnRenamed("offset", "_next")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        records = records.join(marks, ["topic", "partition"], "left").withColumn(
+            "offset", F.col("offset") + F.coalesce("_next", F.lit(0))
+        )
+    publish_to_folder(records.select(*KAFKA_SCHEMA.fieldNames()), folder)
+
+
 def publish_to_kafka(records: DataFrame, brokers: str) -> None:
     """Write topic records (key, value, topic) to Kafka."""
     records.select("key", "value", "topic").write.format("kafka").option(

@@ -33,6 +33,7 @@ Printer = Callable[[str], None]
 
 # Copies of a message count once, however far apart they arrive.
 EVER = "ever"
+WRITERS_PER_DATE = 8
 
 
 def _start(df: DataFrame, *, checkpoint: str, trigger: Mapping, mode: str = "append",
@@ -160,14 +161,17 @@ def ingest_flights(
     """Land typed flights partitioned by flight date, and malformed messages
     with their reason in a quarantine table.  Both use Spark's file sink,
     whose commit log writes each trigger exactly once across restarts."""
-    df = once_per_message(with_fields(records), dedupe_within)
-    flights = df.where(usable_predicate()).select(*COORDS, *typed_flights())
+    df = with_fields(records)
+    flights = once_per_message(df.where(usable_predicate()).select(*COORDS, *typed_flights()), dedupe_within)
+    # Few tasks write a date, so each trigger adds few files to its folder.
+    flights = flights.repartition("flight_date", F.pmod("offset", F.lit(WRITERS_PER_DATE)))
     bad = df.where(~usable_predicate()).select(
         *COORDS,
         F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("too_few_fields")).alias("reason"),
         F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"),
         "line",
     )
+    bad = once_per_message(bad, dedupe_within)
     q1 = _start(flights, checkpoint=f"{checkpoint}/flights", trigger=trigger, fmt="parquet", path=flights_path,
                 partition_by=["flight_date"])
     q2 = _start(bad, checkpoint=f"{checkpoint}/quarantine", trigger=trigger, fmt="parquet", path=quarantine_path)
@@ -187,21 +191,26 @@ def republish_clean_lines(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Publish usable lines keyed ``carrier-flightnum-date`` to a clean topic
     and malformed messages unchanged to a dead-letter topic (folder-backed
-    topics written by the exactly-once file sink)."""
-    df = once_per_message(with_fields(records), dedupe_within)
+    topics written by the exactly-once file sink).
+
+    Each source topic has its own pair, such as ``flights_clean.east``, in
+    which messages keep their partition and offset and so stay distinct."""
+    df = with_fields(records)
     key = F.concat_ws("-", fld("carrier"), fld("flight_num"), fld("flight_date"))
     clean = df.where(usable_predicate()).select(
         F.encode(key, "UTF-8").alias("key"),
         F.encode("line", "UTF-8").alias("value"),
-        F.lit(clean_topic).alias("topic"),
+        F.concat(F.lit(f"{clean_topic}."), "topic").alias("topic"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp"),
         F.col("timestampType"),
     )
     dead = df.where(~usable_predicate()).select(
-        "key", "value", F.lit(dead_letter_topic).alias("topic"), "partition", "offset", "timestamp", "timestampType"
+        "key", "value", F.concat(F.lit(f"{dead_letter_topic}."), "topic").alias("topic"), "partition", "offset",
+        "timestamp", "timestampType",
     )
+    clean, dead = once_per_message(clean, dedupe_within), once_per_message(dead, dedupe_within)
     q1 = _start(clean, checkpoint=f"{checkpoint}/clean", trigger=trigger, fmt="parquet", path=clean_path)
     q2 = _start(dead, checkpoint=f"{checkpoint}/dead", trigger=trigger, fmt="parquet", path=dead_letter_path)
     return q1, q2
@@ -216,21 +225,29 @@ def interval_text_snapshot(
     trigger: Mapping = AVAILABLE_NOW,
 ) -> StreamingQuery:
     """Each trigger, replace the folder with the airport counts of the latest
-    arrival interval it received (``CODE, N`` lines); skip empty triggers."""
+    arrival interval so far (``CODE, N`` lines); skip empty triggers.
+
+    The messages of that interval are kept beside the checkpoint, so an
+    interval that arrives over several triggers is counted whole and an older
+    one never replaces it.  Triggers take turns between two folders: a retried
+    one finds what the trigger before it left."""
     df = checked(records).select(
         *COORDS, F.window("timestamp", every).start.alias("interval_start"),
         fld("origin").alias("origin"), fld("dest").alias("dest"),
     )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(COORDS).persist()
-        last = batch.agg(F.max("interval_start")).first()[0]
-        if last is not None:
-            counts = explode_endpoints(batch.where(F.col("interval_start") == last)).groupBy("airport_code").agg(
-                F.count(F.lit(1)).alias("flight_count")
-            )
-            text_snapshot(counts_as_lines(counts), path)
-        batch.unpersist()
+        spark = batch.sparkSession
+        if batch_id:
+            batch = batch.unionByName(spark.read.schema(df.schema).parquet(f"{checkpoint}/latest/{(batch_id - 1) % 2}"))
+        last = batch.agg(F.max("interval_start").alias("last"))
+        latest = batch.join(last, F.col("interval_start") == F.col("last"), "left_semi").dropDuplicates(COORDS)
+        kept = f"{checkpoint}/latest/{batch_id % 2}"
+        latest.write.mode("overwrite").parquet(kept)
+        counts = explode_endpoints(spark.read.schema(df.schema).parquet(kept)).groupBy("airport_code").agg(
+            F.count(F.lit(1)).alias("flight_count")
+        )
+        text_snapshot(counts_as_lines(counts), path)
 
     return _start(df, checkpoint=checkpoint, trigger=trigger, each_batch=each_batch)
 
@@ -283,22 +300,29 @@ def delay_alerts(
     """Append an alert row for every message departing ``threshold`` late."""
     from aerotally.plans.reports import delay_alerts_from
 
-    df = once_per_message(checked(records), dedupe_within)
-    return _start(delay_alerts_from(df, threshold), checkpoint=checkpoint, trigger=trigger, fmt="parquet", path=path)
+    alerts = once_per_message(delay_alerts_from(checked(records), threshold), dedupe_within)
+    return _start(alerts, checkpoint=checkpoint, trigger=trigger, fmt="parquet", path=path)
 
 
 def watermarked_hourly_departures(
     records: DataFrame,
     *,
     path: str,
+    misdated_path: str,
     checkpoint: str,
-    delay: str = "6 hours",
+    late_days: int = 2,
+    ahead_days: int = 1,
     trigger: Mapping = AVAILABLE_NOW,
-) -> StreamingQuery:
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Departures per origin per scheduled hour (flight date + departure
-    time) in event time.  An hour is final once the watermark, ``delay``
-    behind the latest scheduled time seen, passes its end; records for
-    final hours are dropped.  Rows are appended when their hour closes."""
+    time) in event time.
+
+    A record is on time if it is scheduled from ``late_days`` before to
+    ``ahead_days`` after its arrival.  The watermark trails the latest
+    scheduled time by both spans together, so as long as messages arrive in
+    order it closes no hour that an on-time record can still reach, however
+    the triggers fall.  All others go to a table of their own: those dated far
+    ahead would close hours early.  Rows are appended when their hour closes."""
     from aerotally.functions.lines import hhmm_value
 
     t = hhmm_value(fld("dep_time"))
@@ -306,13 +330,33 @@ def watermarked_hourly_departures(
         F.unix_date(flight_date(fld("flight_date"))).cast("long") * 86400
         + (F.floor(t / 100) * 3600 + (t % 100) * 60).cast("long")
     )
-    df = checked(records).select(*COORDS, fld("origin").alias("origin"), sched.alias("scheduled"))
-    df = df.where(F.col("scheduled").isNotNull()).withWatermark("scheduled", delay)
-    df = df.dropDuplicatesWithinWatermark(COORDS)
-    hourly = df.groupBy(F.window("scheduled", "1 hour").alias("hour"), "origin").agg(
+    df = checked(records).select(*COORDS, "timestamp", fld("origin").alias("origin"), sched.alias("scheduled"))
+    df = df.where(F.col("scheduled").isNotNull())
+    on_time = F.col("scheduled").between(
+        F.col("timestamp") - F.expr(f"interval {late_days} days"), F.col("timestamp") + F.expr(f"interval {ahead_days} days")
+    )
+    timely = df.where(on_time).withWatermark("scheduled", f"{late_days + ahead_days} days")
+    hourly = timely.dropDuplicatesWithinWatermark(COORDS).groupBy(F.window("scheduled", "1 hour").alias("hour"), "origin").agg(
         F.count(F.lit(1)).alias("departures")
     ).select(F.col("hour.start").alias("hour_start"), "origin", "departures")
-    return _start(hourly, checkpoint=checkpoint, trigger=trigger, fmt="parquet", path=path)
+    misdated = once_per_message(df.where(~on_time), EVER)
+    q1 = _start(hourly, checkpoint=f"{checkpoint}/hourly", trigger=trigger, fmt="parquet", path=path)
+    q2 = _start(misdated, checkpoint=f"{checkpoint}/misdated", trigger=trigger, fmt="parquet", path=misdated_path)
+    return q1, q2
+
+
+def partition_reads(records: DataFrame, *, path: str, checkpoint: str, trigger: Mapping = AVAILABLE_NOW,
+                    dedupe_within: str | None = EVER) -> StreamingQuery:
+    """What a subscriber has read of each topic partition: first and last
+    offset and the number of messages, malformed ones included."""
+    read = once_per_message(records.select(*COORDS), dedupe_within).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages")
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+
+    return _start(read, checkpoint=checkpoint, trigger=trigger, mode="complete", each_batch=each_batch)
 
 
 def publish_lines(lines: DataFrame, topic: str, *, key_by: str | None = None, order=("file_name", "line_number"),
@@ -331,10 +375,10 @@ def file_airport_counts(
 ) -> StreamingQuery:
     """Departures plus arrivals per airport for each landed file.
 
-    ``lines(file_name, line)`` from :func:`aerotally.sources.files.landed_lines`
-    with whole files per trigger.  Each trigger's counts are final for its
-    files and go to their own folder, so a retried trigger rewrites only its
-    own output and the source's checkpoint hands every file to one trigger.
+    ``lines(file_name, line)`` come from landed text files or a table of their
+    lines.  Each trigger's counts go to their own folder, so a retried trigger
+    rewrites only its own output, and the checkpoint hands every file to one
+    trigger.  A reader adds up the counts of a file whose lines came in parts.
     """
     from aerotally.plans.files import per_file_counts
 
@@ -344,38 +388,6 @@ def file_airport_counts(
     return _start(lines, checkpoint=checkpoint, trigger=trigger, each_batch=each_batch)
 
 
-def file_running_totals(
-    lines: DataFrame,
-    *,
-    path: str,
-    checkpoint: str,
-    trigger: Mapping = AVAILABLE_NOW,
-) -> StreamingQuery:
-    """Running airport totals over landed files, emitting after each file
-    the totals it changed, tagged with that file.
-
-    Files arrive one per trigger in name order, so the greatest file name
-    an airport has been seen in is the file that just changed it.  State is
-    one row per airport.
-    """
-    from aerotally.functions.lines import field
-    from aerotally.plans.files import usable_lines
-
-    df = usable_lines(lines).select(
-        "file_name", field("fields", "origin").alias("origin"), field("fields", "dest").alias("dest")
-    )
-    totals = explode_endpoints(df, keep=["file_name"]).groupBy("airport_code").agg(
-        F.count(F.lit(1)).alias("running_total"), F.max("file_name").alias("file_name")
-    )
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_name", "airport_code", "running_total").write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id}"
-        )
-
-    return _start(totals, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)
-
-
 def changed_airport_totals(
     records: DataFrame,
     *,

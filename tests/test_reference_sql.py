@@ -29,7 +29,6 @@ CASES = {
     "busiest_airport_per_day": (reports.busiest_airport_per_day, ref.BUSIEST_AIRPORT_PER_DAY),
     "field_consistency_report": (reports.field_consistency_report, ref.FIELD_CONSISTENCY_REPORT),
     "late_flight_records": (reports.late_flight_records, ref.LATE_FLIGHT_RECORDS),
-    "delay_alerts": (reports.delay_alerts, ref.DELAY_ALERTS),
     "airport_delay_anomalies": (reports.airport_delay_anomalies, ref.AIRPORT_DELAY_ANOMALIES),
     "dedupe_messages": (messages.dedupe_messages, ref.DEDUPE_MESSAGES),
     "split_fields": (messages.split_fields, ref.SPLIT_FIELDS),
@@ -49,8 +48,6 @@ CASES = {
     "serving_after_counts": (serving.serving_after_counts, ref.SERVING_AFTER_COUNTS),
     "backfill_serving_from_files": (serving.backfill_serving_from_files, ref.BACKFILL_SERVING_FROM_FILES),
     "parse_flights": (files.parse_flights, ref.PARSE_FLIGHTS),
-    "per_file_airport_counts": (files.per_file_airport_counts, ref.PER_FILE_AIRPORT_COUNTS),
-    "file_stream_running_totals": (files.file_stream_running_totals, ref.FILE_STREAM_RUNNING_TOTALS),
     "consumer_run_intake": (intake.consumer_run_intake, ref.CONSUMER_RUN_INTAKE),
     "topic_source": (steps.topic_source, ref.TOPIC_SOURCE),
     "message_values": (steps.message_values, ref.MESSAGE_VALUES),

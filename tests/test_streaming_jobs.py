@@ -16,6 +16,12 @@ CASES = {
     "text_snapshot": (streams.text_snapshot, ref.TEXT_SNAPSHOT),
     "text_snapshot_subdir": (streams.text_snapshot_subdir, ref.TEXT_SNAPSHOT_SUBDIR),
     "upsert_daily_airport_traffic": (streams.upsert_daily_airport_traffic, ref.UPSERT_DAILY_AIRPORT_TRAFFIC),
+    "delay_alerts": (streams.delay_alerts, ref.DELAY_ALERTS),
+    "running_totals": (streams.running_totals, ref.AIRPORT_TOTALS),
+    "start_position": (streams.start_position, ref.START_POSITION),
+    "group_subscription": (streams.group_subscription, ref.GROUP_SUBSCRIPTION),
+    "per_file_airport_counts": (streams.per_file_airport_counts, ref.PER_FILE_AIRPORT_COUNTS),
+    "file_stream_running_totals": (streams.file_stream_running_totals, ref.FILE_STREAM_RUNNING_TOTALS),
     "publish_flight_files": (streams.publish_flight_files, ref.PUBLISH_FLIGHT_FILES),
 }
 
