@@ -116,7 +116,8 @@ def daily_airport_rank(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-_TOP10_SCHEMA = "interval_start timestamp, rank int, airport_code string, running_total long"
+# Instants cross into pandas as microseconds, which no time zone can change.
+_TOP10_SCHEMA = "interval_start long, rank int, airport_code string, running_total long"
 
 
 def _top_of_chunk(k: int):
@@ -162,7 +163,7 @@ def _top_of_chunk(k: int):
         return pd.DataFrame(
             {"interval_start": out_t, "rank": out_r, "airport_code": out_c, "running_total": out_n},
             columns=["interval_start", "rank", "airport_code", "running_total"],
-        ).astype({"rank": "int32", "running_total": "int64"})
+        ).astype({"interval_start": "int64", "rank": "int32", "running_total": "int64"})
 
     return run
 
@@ -194,11 +195,12 @@ def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, ev
     start_totals = _carry_forward(after, "airport_code", "chunk", "running_total", last_chunk, chunks)
     start_top = top_k_per_group(start_totals, "chunk", busiest_first("running_total"), k)
     rows = (
-        start_top.select("chunk", F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("interval_start"),
+        start_top.select("chunk", F.lit(0).alias("kind"), F.lit(0).cast("long").alias("interval_start"),
                          "airport_code", F.col("running_total").alias("total"))
-        .unionByName(changed.select("chunk", F.lit(1).alias("kind"), "interval_start", "airport_code",
+        .unionByName(changed.select("chunk", F.lit(1).alias("kind"), F.unix_micros("interval_start").alias("interval_start"), "airport_code",
                                     F.col("running_total").alias("total")))
-        .unionByName(ticks.select("chunk", F.lit(2).alias("kind"), "interval_start",
+        .unionByName(ticks.select("chunk", F.lit(2).alias("kind"), F.unix_micros("interval_start").alias("interval_start"),
                                   F.lit(None).cast("string").alias("airport_code"), F.lit(None).cast("long").alias("total")))
     )
-    return rows.groupBy("chunk").applyInPandas(_top_of_chunk(k), _TOP10_SCHEMA)
+    top = rows.groupBy("chunk").applyInPandas(_top_of_chunk(k), _TOP10_SCHEMA)
+    return top.withColumn("interval_start", F.timestamp_micros("interval_start"))
