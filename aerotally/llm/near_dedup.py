@@ -12,15 +12,17 @@ Signatures are cut into bands.  Documents that share a band are compared with
 one of them, the band's centre, by the overlap of their multisets.  Where a
 band still holds several classes after that, the members outside its largest
 class are compared with a few more of its members, and what then remains
-outside with all members of other classes that can be similar.  So no similar pair that shares a
-band is left out, while a large class is never expanded into pairs.
+outside with the members of other classes that share rare shingles with it.
+Similar texts always share some of their rarest shingles, so no similar pair
+that shares a band is left out, while neither a large class nor a passage that
+many documents quote is expanded into pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.frames import stored
@@ -178,6 +180,28 @@ def signed(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "text").mapInArrow(run, "node binary, keys array<long>").select("node", F.explode("keys").alias("key"))
 
 
+def shingled(nodes: DataFrame) -> DataFrame:
+    """(node, size, shingle) for each shingle of each text of ``nodes`` (node, text).
+
+    Later occurrences of a shingle in its text count as other shingles, so that
+    the overlap of two sets is that of the multisets; ``size`` counts them all.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for node, text in _chunks([batch.column("node").to_pylist(), _encoded(batch.column("text"))], 1):
+                owner, shingle, times = shingles(text)
+                first = np.repeat(np.cumsum(times) - times, times)
+                again = (np.arange(len(first)) - first).astype(np.uint64)
+                each = mixed(np.repeat(shingle, times) + again * _U(_ODD)).view(np.int64)
+                sizes = np.bincount(np.repeat(owner, times), minlength=len(text))
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(each))
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), pa.array(sizes, pa.int64()), lists], ["node", "size", "shingles"])
+
+    found = nodes.select("node", "text").mapInArrow(run, "node binary, size long, shingles array<long>")
+    return found.select("node", "size", F.explode("shingles").alias("shingle"))
+
+
 def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (src, dst) with the similarity of their texts."""
 
@@ -206,8 +230,7 @@ def classes(nodes: DataFrame) -> DataFrame:
     centres = bands.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last")
     shared = stored(bands.join(centres.select("key", "centre"), "key"), "near_dedup")
     to_centre = shared.where("node <> centre").select(F.col("node").alias("src"), F.col("centre").alias("dst")).distinct()
-    known = stored(compared(stored(to_centre, "near_dedup"), nodes), "near_dedup")
-    links = known.where(F.col("similarity") >= SIMILAR).select("src", "dst")
+    links = stored(compared(stored(to_centre, "near_dedup"), nodes).where(F.col("similarity") >= SIMILAR).select("src", "dst"), "near_dedup")
     members = shared.select(F.col("node").alias("id")).distinct()
     labels = stored(connected_components(members, links), "near_dedup")
     # Some texts miss a band's centre and still belong to its largest class.  A
@@ -218,16 +241,10 @@ def classes(nodes: DataFrame) -> DataFrame:
     centres = centres.select("key", F.explode(F.array(*[f"pick{i}" for i in range(MORE_CENTRES)])).alias("dst"))
     outside = held.where("label <> largest").select("key", F.col("node").alias("src"))
     labels, links = _joined(outside.join(centres, "key"), nodes, members, links, labels)
-    # What is still outside is compared with all members of other classes that
-    # can be similar.  1 - similarity is a distance, so two texts are at least
-    # as far apart as their distances from the centre differ.
-    from_centre = known.select(F.col("src").alias("node"), F.col("dst").alias("centre"), (1 - F.col("similarity")).alias("far"))
-    held = stored(_several_classes(shared, labels).join(from_centre, ["node", "centre"]), "near_dedup")
-    outside = held.where("label <> largest").select("key", F.col("node").alias("src"), F.col("label").alias("own"), F.col("far").alias("own_far"))
-    others = held.select("key", F.col("node").alias("dst"), "label", "largest", "far")
-    crossing = (F.col("own") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("src") < F.col("dst")))
-    near = F.abs(F.col("own_far") - F.col("far")) <= 1 - SIMILAR + 1e-9
-    labels, _ = _joined(outside.join(others, "key").where(crossing & near), nodes, members, links, labels)
+    # What is still outside is compared with the members of other classes that
+    # share enough of their rare shingles.
+    held = _several_classes(shared, labels).select("node", "label").distinct()
+    labels, _ = _joined(_sharing_rare_shingles(held, nodes), nodes, members, links, labels)
     return labels.select(F.col("id").alias("node"), "label")
 
 
@@ -240,7 +257,32 @@ def _several_classes(shared: DataFrame, labels: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("key", "label").count()
     largest = sizes.groupBy("key").agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
     held = labelled.join(largest.where("classes > 1").select("key", "largest"), "key").where("node <> centre")
-    return stored(held.select("key", "node", "centre", "label", "largest"), "near_dedup")
+    return stored(held.select("key", "node", "label", "largest"), "near_dedup")
+
+
+def _sharing_rare_shingles(held: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of ``held`` (node, label) in different classes that can be similar.
+
+    Each text lists its shingles from rare to common.  The first one that two
+    texts share leaves them at most the rest of their lists in common, which
+    rules out most pairs; similar texts meet in the first fifth of their lists.
+    """
+    texts = nodes.join(held, "node", "left_semi").dropDuplicates(["node"])
+    lists = stored(shingled(texts), "near_dedup")
+    ranked = lists.join(lists.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    # What is left of the list, this shingle included.
+    left = ranked.withColumn("rest", F.col("size") - place + 1)
+    rare = stored(left.where((F.col("texts") > 1) & (F.col("rest") >= SIMILAR * F.col("size") - 1e-6)).join(held, "node"), "near_dedup")
+    sizes = rare.groupBy("shingle", "label").count()
+    several = sizes.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
+    rare = rare.join(several.where("classes > 1").select("shingle", "largest"), "shingle")
+    outside = rare.where("label <> largest").select("shingle", F.col("node").alias("src"), F.col("label").alias("own"), F.col("size").alias("own_size"), F.col("rest").alias("own_rest"))
+    others = rare.select("shingle", F.col("node").alias("dst"), "label", "largest", "size", "rest")
+    crossing = (F.col("own") != F.col("label")) & ((F.col("label") == F.col("largest")) | (F.col("src") < F.col("dst")))
+    # Similar multisets share at least this much of their total size.
+    enough = F.least("own_rest", "rest") >= SIMILAR / (1 + SIMILAR) * (F.col("own_size") + F.col("size")) - 1e-6
+    return outside.join(others, "shingle").where(crossing & enough).select("src", "dst")
 
 
 def _joined(pairs: DataFrame, nodes: DataFrame, members: DataFrame, links: DataFrame, labels: DataFrame):
