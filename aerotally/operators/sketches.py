@@ -18,14 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_SCHEMA = "item string, lower long, decrement long"
+_SUMMARY_SCHEMA = "item string, lower long, decrement long, seen long"
 
 
 def _misra_gries(k: int, column: str):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        decremented = 0
+        decremented = seen = 0
         for pdf in batches:
+            seen += len(pdf)
             batch = pdf[column].value_counts(dropna=False)
             counters = counters.add(batch, fill_value=0).astype("int64")
             if len(counters) > k:
@@ -36,7 +37,7 @@ def _misra_gries(k: int, column: str):
                 counters = counters[counters > 0]
         yield pd.DataFrame(
             {"item": list(counters.index) + [None], "lower": list(counters.values) + [0],
-             "decrement": [0] * len(counters) + [decremented]}
+             "decrement": [0] * len(counters) + [decremented], "seen": [0] * len(counters) + [seen]}
         )
 
     return summarize
@@ -48,15 +49,18 @@ def heavy_hitters(items: DataFrame, column: str, share: float) -> DataFrame:
 
     ``k = ceil(2 / share)`` counters per task bound the error by
     N / (k + 1) < share * N / 2, so every item reaching ``share * N`` is
-    kept and no item below ``share * N / 2`` is reported.
+    kept and no item below ``share * N / 2`` is reported.  The summaries are
+    stored once, so counters, error term and N come from the same single pass.
     """
     k = int(-(-2 // share)) if share > 0 else 0
     summaries = items.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(k, column), _SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("item").agg(F.sum("lower").alias("lower"), F.sum("decrement").alias("decrement"))
+    merged = summaries.groupBy("item").agg(
+        F.sum("lower").alias("lower"), F.sum("decrement").alias("decrement"), F.sum("seen").alias("seen")
+    ).checkpoint(eager=True)
     total_decrement = merged.select(F.sum("decrement")).scalar()
-    n = items.select(F.count(F.lit(1))).scalar()
+    n = merged.select(F.sum("seen")).scalar()
     return merged.where(F.col("item").isNotNull()).select(
         F.col("item").alias(column), (F.col("lower") + total_decrement).cast("long").alias("est_count")
     ).where(F.col("est_count") >= F.lit(share) * n)

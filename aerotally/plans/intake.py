@@ -68,7 +68,7 @@ def consumer_run_intake(spark: SparkSession, tables: str) -> DataFrame:
     )
 
     msgs = with_fields(messages(spark, tables)).select(
-        *COORDS, "timestamp", usable_predicate().alias("ok"),
+        *COORDS, "timestamp",
         F.when(usable_predicate(), F.array(fld("origin"), fld("dest"))).alias("codes"),
     ).distinct().withColumn("day", utc_date("timestamp"))
     stamps = messages(spark, tables).select(utc_date("timestamp").alias("day"))
@@ -82,8 +82,13 @@ def consumer_run_intake(spark: SparkSession, tables: str) -> DataFrame:
         F.col("hi").isNull() | (F.col("timestamp") < F.col("hi"))
     )
     placed = msgs.join(seg_days, "day").where(inside)
-    per_seg = placed.groupBy("topic", "seg").agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("ok"), 1)).alias("n_ok"))
-    seg_codes = placed.where("ok").select("topic", "seg", F.explode("codes").alias("code")).distinct()
+    # Counts per route, null for unusable messages: small, and stored so that
+    # both aggregations below share one pass over the payloads.
+    per_route = placed.groupBy("topic", "seg", "codes").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    per_seg = per_route.groupBy("topic", "seg").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("codes").isNotNull(), F.col("n"))).alias("n_ok")
+    )
+    seg_codes = per_route.select("topic", "seg", F.explode("codes").alias("code")).distinct()
 
     covers = (F.col("seg") >= F.col("lo")) & (F.col("seg") < F.col("hi"))
     counts = bounds.join(per_seg, "topic").where(covers).groupBy("run_id").agg(

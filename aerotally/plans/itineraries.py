@@ -78,13 +78,13 @@ def two_leg_itineraries(spark: SparkSession, tables: str, origin: str | None = N
                                                        p["leg2_date"])
     d1, d2 = _date(leg1_date), _date(leg2_date)
     flown = legs(spark, tables)
-    one = _pick(flown, origin, transit, d1).select(*[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
-    two = _pick(flown, transit, dest, d2).select(*[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
-    cond = F.lit(True)
+    one = _pick(flown, origin, transit, d1).select(F.col("dest").alias("via"), *[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
+    two = _pick(flown, transit, dest, d2).select(F.col("origin").alias("onward"), *[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
+    cond = F.col("via") == F.col("onward")
     if d1 == d2:
-        cond = hhmm_value("leg2_dep_time") > hhmm_value("leg1_arr_time")
+        cond &= hhmm_value("leg2_dep_time") > hhmm_value("leg1_arr_time")
     # Both sides are one route on one date; the pair list is the result.
-    return one.join(two, cond, "inner") if d1 != d2 else one.join(two, cond)
+    return one.join(two, cond).drop("via", "onward")
 
 
 def best_two_leg_itinerary(spark: SparkSession, tables: str, origin: str | None = None, dest: str | None = None,

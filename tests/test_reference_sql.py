@@ -81,3 +81,8 @@ def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     job, sql = CASES[name]
     assert_same(job(spark, odd), duck_connection(odd), sql)
+
+
+def test_sorted_totals_come_busiest_first(spark, sf001):
+    rows = [(-r.flight_count, r.airport_code) for r in traffic.sorted_airport_totals(spark, sf001).collect()]
+    assert len(rows) > 1 and rows == sorted(rows)
