@@ -3,9 +3,10 @@
 All pages of a host are merged into one tree of element styles.  A node of the
 tree matters if its content differs from page to page (normalised entropy);
 what repeats is the site's own.  Branches that matter little are taken out of
-each page.  Elements that say what they are decide first: menus, footers,
-forms, adverts and the like never count, and what an article or main element
-holds always does.
+each page.  Elements that say what they are by their name decide first: menus,
+footers and forms never count, and what an article or main element holds
+always does.  A word in a class only points to an advert or the like; such an
+element stays if it holds most of the site's text.
 """
 
 from __future__ import annotations
@@ -15,22 +16,24 @@ import re
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.frames import stored
 
 LEAST_PAGES = 10  # different pages of a host that must repeat a node's content before it can be taken out
 LEAST_ENTROPY = 0.2
+LEAST_HELD = 2 / 3  # of a site's text, for an element to stay though its class sounds like an advert or a menu
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPACE = re.compile(r"\s+")
+_NUMBER = re.compile(r"\d+")
 # Elements whose content is not text.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "xmp"}
 # Elements that are not the article by their name.
 CHROME = {"nav", "footer", "aside", "form", "header", "menu", "dialog", "button", "select", "head"}
-# Words in class, id or role that say the same.
+# Words in class, id or role that hint at the same.
 CHROME_WORDS = set(
     "ad ads advert advertisement banner sponsor sponsored promo nav navbar navigation menu breadcrumb breadcrumbs sidebar footer "
     "header masthead cookie cookies consent notice alert popup modal newsletter subscribe share social related comment comments "
@@ -50,24 +53,27 @@ def host_of(url: str | None) -> str:
     return found[1].lower() if found else ""
 
 
-def blocks_of(page: str) -> list[tuple[str, bool, str]]:
-    """The page's blocks of text outside its chrome: (style path, in an article, text).
+def blocks_of(page: str) -> list[tuple[str, bool, list[str], str]]:
+    """The page's blocks of text outside its chrome: (style path, in an article, hinted, text).
 
-    A block is the text between the borders of block elements.  Unclosed and
-    misplaced tags, and a page cut off anywhere, are accepted.
+    A block is the text between the borders of block elements.  ``hinted`` has
+    the style paths of the elements around it that a word hints to be chrome;
+    an article or main element and what encloses one are never among them.
+    Unclosed and misplaced tags, and a page cut off anywhere, are accepted.
     """
-    # Of each open element: name, style, and whether it is chrome or main or lies in such.
-    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-    blocks: list[tuple[str, bool, str]] = []
+    # Of each open element: name, style, whether it is chrome or main or lies in such, and the numbers of the hinted ones.
+    opened: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    hints: list[str | None] = []  # style paths of hinted elements, None once they turn out to enclose an article
+    blocks: list[tuple[str, bool, tuple[int, ...], str]] = []
     text: list[str] = []
     at, end = 0, len(page)
 
     def close_block() -> None:
         if text:
-            _, path, chrome, main = next((e for e in reversed(opened) if e[0] not in INLINE), opened[0])
+            _, path, chrome, main, hinted = next((e for e in reversed(opened) if e[0] not in INLINE), opened[0])
             line = _SPACE.sub(" ", html.unescape("".join(text))).strip()
             if line and not chrome:
-                blocks.append((path, main, line))
+                blocks.append((path, main, hinted, line))
             text.clear()
 
     while at < end:
@@ -110,38 +116,70 @@ def blocks_of(page: str) -> list[tuple[str, bool, str]]:
                 elif opened[i][0] not in INLINE:
                     break
             del opened[last:]
-        marks = " ".join("".join(m) for m in _ATTRIBUTE.findall(found[3])).lower()
+        marks = _NUMBER.sub("0", " ".join("".join(m) for m in _ATTRIBUTE.findall(found[3])).lower())  # post-17 and post-18 are one style
         words = set(re.split(r"[\s_-]+", marks)) if marks and name not in ("html", "body") else set()
-        _, path, chrome, main = opened[-1]
-        main = main or name in MAIN or "main" in words
-        chrome = chrome or name in CHROME - {"header"} or not words.isdisjoint(CHROME_WORDS - {"header"})
-        chrome = chrome or not main and (name == "header" or "header" in words)
-        opened.append((name, f"{path}/{name}.{marks}" if marks else f"{path}/{name}", chrome, main))
+        _, path, chrome, main, hinted = opened[-1]
+        path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
+        hint = not words.isdisjoint(CHROME_WORDS - {"header"}) or not main and "header" in words
+        chrome = chrome or name in CHROME - {"header"} or not main and name == "header"
+        main = main or name in MAIN or "main" in words and not hint
+        if name in MAIN and not chrome:
+            for number in hinted:
+                hints[number] = None
+            hinted = ()
+        elif hint:
+            hinted = (*hinted, len(hints))
+            hints.append(path)
+        opened.append((name, path, chrome, main, hinted))
     close_block()
-    return blocks
+    return [(path, main, [hints[n] for n in hinted if hints[n] is not None], text) for path, main, hinted, text in blocks]
+
+
+def _key(path: str) -> int:
+    return zlib.crc32(path.encode())
+
+
+def page_parts(page: str) -> tuple[list[dict], list[dict]]:
+    """The page's blocks with hashed style paths, and how much text its hinted elements hold.
+
+    Where a page has an article, only the text in it counts as held.
+    """
+    found = blocks_of(page)
+    article = any(main for _, main, _, _ in found)
+    size, held = 0, {}
+    for _, main, hinted, text in found:
+        counted = len(text) if main or not article else 0
+        size += counted
+        for path in set(hinted):
+            held[path] = held.get(path, 0) + counted
+    blocks = [{"path": _key(path), "main": main, "hinted": [*map(_key, hinted)], "text": text} for path, main, hinted, text in found]
+    return blocks, [{"path": _key(path), "held": n, "size": size} for path, n in held.items()]
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """page_id, url, host, and blocks (path, main, text) with hashed style paths."""
-    schema = "page_id long, url string, host string, blocks array<struct<path: long, main: boolean, text: string>>"
-    kind = pa.list_(pa.struct([("path", pa.int64()), ("main", pa.bool_()), ("text", pa.string())]))
+    """page_id, url, host, and the ``blocks`` and ``hints`` of ``page_parts``."""
+    schema = (
+        "page_id long, url string, host string, blocks array<struct<path: long, main: boolean, hinted: array<long>, text: string>>, "
+        "hints array<struct<path: long, held: long, size: long>>"
+    )
+    long = pa.int64()
+    block = pa.list_(pa.struct([("path", long), ("main", pa.bool_()), ("hinted", pa.list_(long)), ("text", pa.string())]))
+    hint = pa.list_(pa.struct([("path", long), ("held", long), ("size", long)]))
 
     def run(batches):
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500).to_pydict()
-                rows = [
-                    [{"path": zlib.crc32(path.encode()), "main": main, "text": text} for path, main, text in blocks_of(page or "")]
-                    for page in part["html"]
-                ]
+                parts = [page_parts(page or "") for page in part["html"]]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(part["page_id"], pa.int64()),
+                        pa.array(part["page_id"], long),
                         pa.array(part["url"], pa.string()),
                         pa.array(map(host_of, part["url"]), pa.string()),
-                        pa.array(rows, kind),
+                        pa.array([blocks for blocks, _ in parts], block),
+                        pa.array([hints for _, hints in parts], hint),
                     ],
-                    ["page_id", "url", "host", "blocks"],
+                    ["page_id", "url", "host", "blocks", "hints"],
                 )
 
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(run, schema)
@@ -182,10 +220,24 @@ def main_text(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.collect_set("path").alias("removed"))
     )
-    kept = F.filter("blocks", lambda b: b["main"] | ~F.coalesce(F.array_contains("removed", b["path"]), F.lit(False)))
+    holding = (
+        blocks.select("host", F.inline("hints"))
+        .groupBy("host", "path")
+        .agg((F.sum("held") >= F.sum("size") * F.lit(LEAST_HELD)).alias("most"), F.sum("held").alias("held"))
+        .where("most and held > 0")
+        .groupBy("host")
+        .agg(F.collect_set("path").alias("holding"))
+    )
+    sites = stored(low.join(holding, "host", "full"), "site_text")
+
+    def stays(block: Column) -> Column:
+        hinted = F.size(F.array_except(block["hinted"], F.coalesce("holding", F.array().cast("array<bigint>")))) > 0
+        return ~hinted & (block["main"] | ~F.coalesce(F.array_contains("removed", block["path"]), F.lit(False)))
+
+    kept = F.filter("blocks", stays)
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
     return (
-        blocks.join(stored(low, "site_text"), "host", "left")
+        blocks.join(sites, "host", "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -259,3 +259,16 @@ def test_page_text_leaves_out_the_site(spark):
     pages += [(20, "http://b.example", "<article><h1>T</h1><p>one  <b>t</b>wo<p>three</article><footer>f"), (21, None, None), (22, "", "")]
     got = {r.page_id: r.text for r in site_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert got == {i: f"News {i} & more x" for i in range(12)} | {20: "T\none two\nthree", 21: "", 22: ""}
+
+
+def test_page_text_keeps_articles_whose_class_sounds_like_chrome(spark):
+    # Made-up pages.
+    pages = {
+        '<article class="post comments-open"><p>one</p><div class="share">s</div></article>': "one",
+        '<main class="has-sidebar">two two</main><div class="sidebar">a long list of links</div>': "two two",
+        '<div class="with-sidebar">zero<article>three</article><div class="ad">buy</div></div>': "zero\nthree",
+        '<div id="post-1" class="comments-open"><p>four is a story</div><div class="ad">buy</div>': "four is a story",
+    }
+    rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
+    got = site_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(pages.values()))
