@@ -272,3 +272,16 @@ def test_page_text_keeps_articles_whose_class_sounds_like_chrome(spark):
     rows = [(i, f"http://{i}.example/", page) for i, page in enumerate(pages)]
     got = site_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == dict(enumerate(pages.values()))
+
+
+@pytest.mark.parametrize("count", [4, 30])
+def test_page_text_leaves_out_what_articles_of_a_site_repeat(spark, count):
+    # Made-up pages.  The prompt's counter changes, but its branch is the same everywhere.
+    story = {i: f"Story {i} tells at length what happened on day {i}, who was there, and what they all said to each other afterwards" for i in range(count)}
+    prompt = "<div class=tell>Tell your friends about this page, they will thank you for it<div>{}</div></div>"
+    rows = [
+        (i, f"http://a.example/{i}", f"<article><div>Prices include tax</div>{'<hr>' * (i % 3)}<p>{text}</p>{prompt.format(i)}</article>")
+        for i, text in story.items()
+    ]
+    got = site_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == story
