@@ -1,7 +1,8 @@
 """Mixing sources to target weights.
 
-Each source is one long run of words, cut into blocks.  A source's target
-fixes how many of its blocks the mix takes.  A splitting tree deals these
+Each source is one long run of words, cut into blocks of one length.  A
+source's target fixes how many of its blocks the mix takes, the last of them in
+part.  A splitting tree deals these
 quotas out to the output shards: at every node the blocks of the left half are
 drawn from the node's quotas by the multivariate hypergeometric law, as if all
 blocks had been shuffled.  Every shard then takes the next blocks of each
@@ -118,26 +119,50 @@ def split_quotas(sources: DataFrame, blocks: int, shards: int, seed: int) -> Dat
     return nodes.select(F.col("low").alias("shard"), F.inline("quotas")).withColumnRenamed("quota", "taken")
 
 
-def permuted_block(place: str, blocks: str, seed: str) -> Column:
+def permuted_block(place: str, blocks: str, seed: str, back: bool = False) -> Column:
     """The block at ``place`` of a permutation of 0 .. ``blocks`` - 1.
 
     Every round pairs the numbers up around a random point and swaps a pair or
     not by a hash of its larger number, which permutes ranges of any length.
+    ``back`` takes the rounds in reverse, which gives the place of a block.
     """
+    turns = f"sequence({PERMUTING_ROUNDS}, 1)" if back else f"sequence(1, {PERMUTING_ROUNDS})"
     partner = f"pmod(pmod(xxhash64({seed}, turn), {blocks}) - at, {blocks})"
     swaps = f"pmod(xxhash64({seed}, turn, greatest(at, other), 'swap'), 2) = 0"
     return F.expr(f"""
-        aggregate(sequence(1, {PERMUTING_ROUNDS}), cast({place} as bigint),
+        aggregate({turns}, cast({place} as bigint),
                   (at, turn) -> transform(array({partner}), other -> if({swaps}, other, at))[0])""")
 
 
+def with_quotas(sources: DataFrame, block_words: int, most: float, seed: int) -> DataFrame:
+    """Adds ``blocks``, ``quota`` and ``last_words`` to sources with their targets.
+
+    ``quota`` draws give exactly the target, rounded, if only the first
+    ``last_words`` words of the last one count.  The last block of a source can
+    be short, so its place in the final pass matters.
+    """
+    size = "greatest(source_size, 1)"
+    short_drawn = "if(short_place < {0}, blocks * {1} - source_size, 0)"
+    return (
+        sources.withColumn("blocks", F.expr(f"cast(ceil(source_size / {block_words}) as bigint)"))
+        .withColumn("words", F.expr(f"cast(least(round(coalesce(target, 0D)), floor(source_size * {float(most)}D)) as bigint)"))
+        .withColumn("pass", F.expr(f"words div {size}"))
+        .withColumn("rest", F.expr(f"words % {size}"))
+        .withColumn("short_place", F.when(F.col("blocks") > 0, permuted_block("blocks - 1", "blocks", f"{seed}, number, pass", back=True)))
+        .withColumn("draws", F.expr(f"cast(ceil(rest / {block_words}) as bigint)"))
+        .withColumn("draws", F.expr(f"draws + if(draws * {block_words} - {short_drawn.format('draws', block_words)} < rest, 1, 0)"))
+        .withColumn("last_words", F.expr(f"if(rest > 0, rest - (draws - 1) * {block_words} + {short_drawn.format('draws - 1', block_words)}, {block_words})"))
+        .withColumn("quota", F.expr("pass * blocks + draws"))
+        .drop("words", "pass", "rest", "short_place", "draws")
+    )
+
+
 def planned(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
     share: float = 1.5,
     most: float = 2.0,
     block_words: int = 512,
-    least_blocks: int = 256,
     shard_blocks: int = 2048,
     seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
@@ -146,9 +171,9 @@ def planned(
     Returns ``docs`` with ``size``, ``source_size``, ``target``, ``_number``
     (of the source), ``_lot`` and ``_turn`` (which tell rows apart),
     ``_start`` (words of the source before the row) and ``_width`` (words in a
-    block), and the draws (number, block, pass, shard, slot).  A block has up
-    to ``block_words`` words, fewer in sources of under ``least_blocks``
-    blocks; a shard gets about ``shard_blocks``.
+    block), and the draws (number, block, pass, shard, slot, and the words of
+    the source from ``_from`` up to ``_to``).  A block has ``block_words``
+    words; a shard gets about ``shard_blocks``.
     """
     docs = docs.drop("size", "source_size", "target")
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
@@ -156,14 +181,10 @@ def planned(
     lots = max(1, -(-docs.count() // 1024))
     lot = F.pmod(F.xxhash64("doc_id", "_same"), F.lit(lots))
     lot_sizes = stored(sized.groupBy("source", lot.alias("_lot")).agg(F.sum("size").alias("lot_size")), "mixing")
-    width = F.greatest(F.least(F.lit(block_words), F.floor(F.col("source_size") / least_blocks)), F.lit(1)).cast("long")
-    blocks = F.ceil(F.col("source_size") / F.col("_width")).cast("long")
     sources = stored(
-        targets(lot_sizes.groupBy("source").agg(F.sum("lot_size").alias("source_size")), weights, share, most)
-        .withColumn("_width", width)
-        .withColumn("blocks", blocks)
-        .withColumn("quota", F.round(F.coalesce(F.col("target"), F.lit(0.0)) / F.col("_width")).cast("long"))
-        .withColumn("quota", F.least("quota", F.ceil(F.col("blocks") * F.lit(float(most))).cast("long"))),
+        with_quotas(
+            targets(lot_sizes.groupBy("source").agg(F.sum("lot_size").alias("source_size")), weights, share, most), block_words, most, seed
+        ).withColumn("_width", F.lit(block_words).cast("long")),
         "mixing",
     )
     total = sources.agg(F.coalesce(F.sum("quota"), F.lit(0))).first()[0]
@@ -189,25 +210,55 @@ def planned(
 
 
 def draws(sources: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
-    """Each block the mix takes: (number, block, pass, shard, slot)."""
+    """Each block the mix takes: (number, block, pass, shard, slot, and its words from ``_from`` up to ``_to``)."""
     earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (
         split_quotas(sources, total, shards, seed)
         .withColumn("first", F.coalesce(F.sum("taken").over(earlier), F.lit(0)))
-        .join(sources.select("number", "blocks"), "number")
+        .join(sources.select("number", "blocks", "quota", "last_words", "_width"), "number")
     )
     ranges = ranges.repartition(1 + shards // 16, "shard")  # a task draws the blocks of about 16 shards
     drawn = ranges.select(
-        "number", "shard", "blocks", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("taken") - 1)).alias("draw")
+        "number", "shard", "blocks", "quota", "last_words", "_width", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("taken") - 1)).alias("draw")
     ).withColumn("pass", F.floor(F.col("draw") / F.col("blocks")))
     block = permuted_block("draw % blocks", "blocks", f"{seed}, number, pass")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "number", "draw"), "number", "draw")
+    words = F.when(F.col("draw") == F.col("quota") - 1, F.col("last_words")).otherwise(F.col("_width"))
     return drawn.select(
         F.col("number").alias("_drawn_of"),
         block.alias("_drawn_block"),
         "pass",
         "shard",
         (F.row_number().over(shuffled) - 1).alias("slot"),
+        words.alias("_words"),
+        "_width",
+    ).select(
+        "_drawn_of",
+        "_drawn_block",
+        "pass",
+        "shard",
+        "slot",
+        (F.col("_drawn_block") * F.col("_width")).alias("_from"),
+        (F.col("_drawn_block") * F.col("_width") + F.col("_words")).alias("_to"),
+    )
+
+
+def runs(draws: DataFrame) -> DataFrame:
+    """The draws with neighbouring blocks of a pass and shard joined.
+
+    All blocks of a run get its slot, ``_from`` and ``_to``, and its first
+    block as ``_run``.
+    """
+    order = Window.partitionBy("_drawn_of", "pass", "shard").orderBy("_drawn_block")
+    begins = F.coalesce(F.lag("_to").over(order) != F.col("_from"), F.lit(True))
+    run = Window.partitionBy("_drawn_of", "pass", "shard", "_run")
+    return (
+        draws.withColumn("_begins", begins)
+        .withColumn("_run", F.last(F.when(F.col("_begins"), F.col("_drawn_block")), ignorenulls=True).over(order))
+        .withColumn("slot", F.max(F.when(F.col("_begins"), F.col("slot"))).over(run))
+        .withColumn("_from", F.min("_from").over(run))
+        .withColumn("_to", F.max("_to").over(run))
+        .drop("_begins")
     )
 
 
@@ -218,10 +269,10 @@ def _blocks() -> Column:
     return F.when(F.col("size") > 0, F.sequence(first, last))
 
 
-def _span(block: Column) -> tuple[Column, Column]:
-    """Of a row's words in a block: how many come before them, and their number."""
-    skipped = F.greatest(block * F.col("_width") - F.col("_start"), F.lit(0))
-    return skipped, F.least((block + 1) * F.col("_width") - F.col("_start"), F.col("size")) - skipped
+def _span() -> tuple[Column, Column]:
+    """Of a row's words from ``_from`` up to ``_to``: how many come before them, and their number."""
+    skipped = F.greatest(F.col("_from") - F.col("_start"), F.lit(0))
+    return skipped, F.greatest(F.least(F.col("_to") - F.col("_start"), F.col("size")) - skipped, F.lit(0))
 
 
 def _drawn() -> Column:
@@ -241,28 +292,48 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     return (
         cut.join(taken, _drawn(), "left")
         .groupBy(*own)
-        .agg(F.coalesce(F.sum(F.when(F.col("shard").isNotNull(), _span(F.col("_block"))[1])), F.lit(0)).alias("taken"))
+        .agg(F.coalesce(F.sum(F.when(F.col("shard").isNotNull(), _span()[1])), F.lit(0)).alias("taken"))
         .select("doc_id", "size", "source_size", "target", "taken")
     )
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row for each piece of text taken, with shard and slot.
+    """The mix itself: a row for each piece of text taken, with shard, slot and place.
 
-    A piece is the part of a document that lies in one block, white space
-    included; a document's other columns are repeated on its pieces.  Pieces
-    with equal shard and slot follow each other in their source.
+    A piece is the part of a document that lies in neighbouring blocks drawn
+    for one shard, white space included; a document's other columns are
+    repeated on its pieces.  Pieces with equal shard and slot follow each other
+    in their source, in the order of ``place``.
     """
-    docs = docs.drop("shard", "slot", "pass")
+    docs = docs.drop("shard", "slot", "place")
     placed, taken = planned(docs, **options)
+    row = ["_number", "_lot", "_turn"]
+    skipped, count = _span()
+    first = F.floor(F.col("_start") / F.col("_width"))
+    # Only places and numbers are joined with the draws, so that long texts are not repeated for each block.
+    pieces = (
+        placed.select(*row, "_start", "size", "_width", F.explode(_blocks()).alias("_block"))
+        .join(runs(taken), _drawn())
+        .where((F.col("_block") == F.greatest(first, F.col("_run"))) & (count > 0))
+        .groupBy(*row)
+        .agg(
+            F.collect_list(
+                F.struct("shard", "slot", (F.col("_start") + skipped).alias("place"), skipped.alias("_skipped"), count.alias("_count"))
+            ).alias("_pieces")
+        )
+    )
     words = F.regexp_extract_all("text", F.lit(rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"), F.lit(0))
 
-    def piece(words: Column, block: Column) -> Column:
-        skipped, count = _span(block)
-        part = F.array_join(F.slice(words, (skipped + 1).cast("int"), count.cast("int")), "")
-        return F.struct(block.alias("_block"), part.alias("text"))
+    def piece(words: Column, p: Column) -> Column:
+        part = F.array_join(F.slice(words, (p["_skipped"] + 1).cast("int"), p["_count"].cast("int")), "")
+        return F.struct(p["shard"].alias("shard"), p["slot"].alias("slot"), p["place"].alias("place"), part.alias("_part"))
 
-    pieces = let(words, lambda w: F.transform(_blocks(), lambda b: piece(w, b)))
+    cut = let(words, lambda w: F.transform("_pieces", lambda p: piece(w, p)))
     kept = [c for c in docs.columns if c != "text"]
-    cut = placed.withColumn("_pieces", pieces).select(*kept, "_number", F.inline("_pieces"))
-    return cut.join(taken, _drawn()).select(*docs.columns, "shard", "slot")
+    return (
+        placed.select(*row, *docs.columns)
+        .join(pieces, row)
+        .select(*kept, F.inline(cut))
+        .withColumnRenamed("_part", "text")
+        .select(*docs.columns, "shard", "slot", "place")
+    )

@@ -90,6 +90,27 @@ def test_mixed_pieces_hold_the_words_taken(docs):
     assert max(sizes.values()) - min(sizes.values()) <= 1
 
 
+@pytest.mark.parametrize("share", [0.1, 1.5])
+def test_mix_cuts_small_and_large_sources_alike(spark, share):
+    sizes = {"large": 300, "small": 30, "tiny": 1}  # documents of 37 words
+    rows = [(i, " ".join(f"{s}{i}w{w}" for w in range(37)), s) for s, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    options = {"share": share, "block_words": 100, "shard_blocks": 30}
+    pieces = mixing.mixed(docs, **options).collect()
+    targets = {r.source_size: r.target for r in mixing.words_taken(docs, **options).collect()}
+    texts = {(i, s): t for i, t, s in rows}
+    for source, n in sizes.items():
+        own = [p for p in pieces if p.source == source]
+        assert abs(sum(len(p.text.split()) for p in own) - targets[37 * n]) <= 0.5
+        # A block's borders, and the end of what is taken in part, are the only cuts.
+        cuts = {(p.place + k) for p in own for k in (0, len(p.text.split()))}
+        assert len({c for c in cuts if c % 37 and c % 100}) <= 1
+        assert all(p.text.strip() in texts[p.doc_id, source] for p in own)
+    if share < 1:  # no document is drawn twice in part, so what touches within a shard is one piece
+        ends = {(p.source, p.doc_id, p.shard, p.place + len(p.text.split())) for p in pieces}
+        assert not any((p.source, p.doc_id, p.shard, p.place) in ends for p in pieces)
+
+
 def test_hypergeometric_quantiles(spark):
     total, marked, drawn = 12, 5, 4
     draws = spark.range(2000).selectExpr(mixing.hypergeometric(f"{total}L", f"{marked}L", f"{drawn}L", "(id / 2000D)") + " as x")
