@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aerotally.llm import bpe, chat, exact_dedup, language, mixing, near_dedup, quality, records, sharding, site_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string"
@@ -111,6 +112,13 @@ def test_mix_cuts_small_and_large_sources_alike(spark, share):
         assert not any((p.source, p.doc_id, p.shard, p.place) in ends for p in pieces)
 
 
+def test_pipeline_keeps_the_order_of_the_mix(spark):
+    rows = [(i, " ".join(f"{i}w{w}" for w in range(700)), f"s{i % 3}", 0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    want = sorted((p.shard, p.slot, p.place, p.text) for p in mixing.mixed(docs).collect())
+    assert [r.text for r in corpus_pipeline.mix_sources(spark, docs, "").collect()] == [text for *_, text in want]
+
+
 def test_hypergeometric_quantiles(spark):
     total, marked, drawn = 12, 5, 4
     draws = spark.range(2000).selectExpr(mixing.hypergeometric(f"{total}L", f"{marked}L", f"{drawn}L", "(id / 2000D)") + " as x")
