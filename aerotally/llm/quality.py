@@ -114,22 +114,25 @@ class LineLabeller:
         return found[::-1]
 
     @classmethod
-    def fitted(cls, texts: list[np.ndarray], labels: list[int], rounds: int = 600, decay: float = 0.001) -> LineLabeller:
+    def fitted(cls, texts: list[np.ndarray], labels: list[int], rounds: int = 600, decay: float = 0.001, stretch: int = 30) -> LineLabeller:
         """Maximises the likelihood of label sequences by gradient ascent.
 
         Every line of a text carries the text's label, and every text weighs
-        the same.
+        the same.  Longer texts count as several sequences of up to ``stretch``
+        lines, so that one long text doesn't pad all others to its length.
         """
         self = cls()
         if len(set(labels)) < 2:
             return self
+        share = np.array([1 / len(rows) / len(texts) for rows in texts for _ in range(0, len(rows), stretch)])
+        labels = [label for rows, label in zip(texts, labels) for _ in range(0, len(rows), stretch)]
+        texts = [rows[at : at + stretch] for rows in texts for at in range(0, len(rows), stretch)]
         longest = max(map(len, texts))
         x = np.zeros((len(texts), longest, FEATURES))
         there = np.zeros((len(texts), longest))
         for i, rows in enumerate(texts):
             x[i, : len(rows)], there[i, : len(rows)] = rows, 1
         truth = np.array(labels)
-        share = 1 / there.sum(1) / len(texts)
         momentum, size = [0.0, 0.0], [0.0, 0.0]
         for turn in range(1, rounds + 1):
             emitted = np.stack([np.zeros(there.shape), x @ self.weights], -1)
@@ -158,28 +161,28 @@ class LineLabeller:
         return self
 
 
-def learned(docs: DataFrame, labels: DataFrame, texts: int = 1000, lines: int = 30) -> LineLabeller:
-    """Fits the labeller to at most ``texts`` labelled documents.
+def line_table(text: str | None) -> tuple[bytes]:
+    """The features of all lines of a text, as the bytes of an array."""
+    lines, again, _ = lines_of((text or "").encode())
+    return (np.array([line_features(a, b) for a, b in zip(lines, again)], np.float64).tobytes(),)
+
+
+def learned(docs: DataFrame, labels: DataFrame, texts: int = 1000) -> LineLabeller:
+    """Fits the labeller to at most ``texts`` labelled documents, each with all its lines.
 
     ``labels`` has doc_id and quality (0 or 1).  A hash of doc_id picks the
-    documents, half of them of low quality if there are as many, and the first
-    ``lines`` lines of each are used.  Without both kinds of label everything
-    counts as content.
+    documents, half of them of low quality if there are as many.  Without both
+    kinds of label everything counts as content.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = F.xxhash64(F.lit("quality"), "doc_id")
     picked = [known.where(F.col("quality") == q).orderBy(order, "doc_id").limit(texts // 2) for q in (0, 1)]
-    head = F.slice(F.split("text", "\n"), 1, lines)
-    sample = (
-        docs.where("text is not null")
-        .select("doc_id", F.array_join(head, "\n").alias("text"))
-        .join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    )
+    sample = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
     rows, truth = [], []
-    for row in sample.select("doc_id", F.left("text", F.lit(20_000)).alias("text"), "quality").orderBy("doc_id", "text").toLocalIterator():
-        found, again, _ = lines_of(row["text"].encode())
-        if found:
-            rows.append(np.array([line_features(a, b) for a, b in zip(found, again)]))
+    tables = per_text(sample, "lines binary", lambda: line_table, ("doc_id", "quality"))
+    for row in tables.orderBy("doc_id", "lines").toLocalIterator():
+        if row["lines"]:
+            rows.append(np.frombuffer(row["lines"]).reshape(-1, FEATURES))
             truth.append(1 - int(row["quality"]))
     return LineLabeller.fitted(rows, truth)
 

@@ -273,6 +273,17 @@ def test_labeller_tells_quality_apart(spark, data_root):
     assert judged.agg(F.avg(F.expr("double(kept = (quality = 1))"))).first()[0] > 0.97
 
 
+@pytest.mark.parametrize("noisy_quality", [0, 1])
+def test_labeller_learns_from_all_lines(spark, noisy_quality):
+    # Made-up texts that differ only far down.
+    plain_lines = [f"line {'abcdefgh'[i % 8]}{'ijklmnop'[i // 8]} of plain words" for i in range(60)]
+    noisy = plain_lines[:40] + ["## ** ## $$ buy now"] * 200
+    docs = spark.createDataFrame([(i, "\n".join(plain_lines if i % 4 else noisy)) for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - noisy_quality if i % 4 else noisy_quality) for i in range(20)], "doc_id long, quality int")
+    marked = quality.learned(docs, labels).labels(np.array([quality.line_features(b"## ** ## $$ buy now", True)] * 3))
+    assert marked == [quality.CONTENT if noisy_quality else quality.BOILERPLATE] * 3
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = language.held_out(F.col("doc_id"))
