@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import bpe, exact_dedup, language, mixing, near_dedup, quality, records, sharding, site_text
+from aerotally.llm import alignment, bpe, exact_dedup, language, mixing, near_dedup, quality, records, sharding, site_text
 from aerotally.sources.tables import read_table
 from aerotally.streaming.runs import new_run_folder
 
@@ -86,3 +87,16 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
     learned = language.learned(docs.where("doc_id is not null and not held_out"))
     return language.identified(docs.drop("lang"), learned, ("doc_id", "held_out"))
+
+
+def token_alignment(
+    spark: SparkSession, tables: str, bytes_file: str = "byte_bpe_50k.json", pieces_file: str = "piece_bpe_32k.model", folder: str | None = None
+) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], pieces_file), "rb") as f:
+        pieces = f.read()
+    found = alignment.aligned(
+        read_table(spark, tables, "documents"), tokenizer(bytes_file, folder), pieces, shown=lambda groups: hashlib.sha256(groups.encode()).hexdigest()
+    )
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return alignment.scored(found.withColumnRenamed("groups", "groups_sha256")).select(*columns)
