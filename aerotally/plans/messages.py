@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.lines import flight_date, utc_date
 from aerotally.operators.messages import COORDS, malformed_messages, split_messages, with_fields, fld
+from aerotally.operators.ordering import numbered
 from aerotally.plans.common import messages, usable
 
 # Offsets per block when scanning a topic partition in offset order; bounds
@@ -144,3 +145,16 @@ def late_message_share_per_topic(spark: SparkSession, tables: str) -> DataFrame:
         )
         .withColumn("late_share", F.col("earlier_flight_date") / F.col("messages"))
     )
+
+
+def replay_topics_in_time_order(spark: SparkSession, tables: str) -> DataFrame:
+    """All topics merged into one numbered feed, to play the stream again.
+
+    Every message once, malformed ones included, by timestamp, then topic,
+    partition and offset.  ``wait_us`` is how long after the message before
+    it a message is due.
+    """
+    columns = ["timestamp", *COORDS, "value"]
+    feed = numbered(messages(spark, tables).select(*columns).distinct(), columns[:4], "seq", before={"timestamp": "_before"})
+    wait = F.unix_micros("timestamp") - F.unix_micros("_before")
+    return feed.select("seq", *COORDS, "value", F.coalesce(wait, F.lit(0)).alias("wait_us"))

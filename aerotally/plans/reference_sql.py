@@ -231,6 +231,11 @@ SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, ma
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM msgs GROUP BY topic, "partition\""""
 
+REPLAY_TOPICS_IN_TIME_ORDER = PRELUDE + """
+SELECT row_number() OVER feed AS seq, topic, "partition", "offset", value,
+       coalesce(epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER feed, 0) AS wait_us
+FROM msgs WINDOW feed AS (ORDER BY "timestamp", topic, "partition", "offset")"""
+
 TOPIC_THROUGHPUT_PER_MINUTE = PRELUDE + f"""
 SELECT topic, {_bucket(60)} AS minute_start, count(*) AS messages,
        CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes,

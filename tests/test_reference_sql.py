@@ -35,6 +35,7 @@ CASES = {
     "quarantine_malformed_messages": (messages.quarantine_malformed_messages, ref.QUARANTINE_MALFORMED_MESSAGES),
     "dedupe_flight_records": (messages.dedupe_flight_records, ref.DEDUPE_FLIGHT_RECORDS),
     "offset_gap_report": (messages.offset_gap_report, ref.OFFSET_GAP_REPORT),
+    "replay_topics_in_time_order": (messages.replay_topics_in_time_order, ref.REPLAY_TOPICS_IN_TIME_ORDER),
     "topic_throughput_per_minute": (messages.topic_throughput_per_minute, ref.TOPIC_THROUGHPUT_PER_MINUTE),
     "out_of_order_timestamps": (messages.out_of_order_timestamps, ref.OUT_OF_ORDER_TIMESTAMPS),
     "interval_counts": (intervals.interval_counts, ref.INTERVAL_COUNTS),
