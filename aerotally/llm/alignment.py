@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -25,6 +26,10 @@ from aerotally.llm.frames import per_text, stored
 # How byte-level vocabularies of this family cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_SPACE = re.compile(r"\s{5000}")
+CUT = re.compile(r"(?<=\S) (?=\S)")
+MIXED_SPACE = re.compile(r"[^\S ] | [^\S ]")
+KNOWN_PIECES = 500_000  # kept by a worker, then forgotten all at once
+LONG_PIECE = 100  # characters; longer pieces are not kept
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -65,44 +70,94 @@ class PieceTokens:
         self.bytes = [
             bytes.fromhex(byte[1]) if (byte := BYTE_PIECE.fullmatch(name)) else name.replace("▁", " ").encode() for name in names
         ]
+        # White space is a token of its own or begins one.
+        self.within_words = not any("▁" in name.lstrip("▁") for name in names)
         self.encode = pieces.encode
 
 
-def groups_of(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int, int]]:
+def groups_of(ends_a: Sequence[int], ends_b: Sequence[int]) -> list[tuple[int, int, int]]:
     """Where both token lists can be cut together.
 
-    The arguments are the ascending ends of all tokens.  Each pair holds the
-    places of the two tokens that end a group.
+    The arguments are the ascending ends of all tokens.  Found are the common
+    ends, each with the places of the two tokens that end there.
     """
     place_a, place_b = ({end: at for at, end in enumerate(ends)} for ends in (ends_a, ends_b))
-    return [(place_a[end], place_b[end]) for end in sorted(place_a.keys() & place_b.keys())]
+    return [(end, place_a[end], place_b[end]) for end in sorted(place_a.keys() & place_b.keys())]
 
 
 class Aligner:
+    """Aligns texts piece by piece, each distinct piece once.
+
+    No token of either side reaches over a single space between two visible
+    characters, so both lists can be cut there.
+    """
+
     def __init__(self, tokenizer_json: str, model: bytes):
         self.a, self.b = ByteTokens(tokenizer_json), PieceTokens(model)
         self.size_a, self.size_b = ([len(token) for token in side.bytes] for side in (self.a, self.b))
         self.name_a, self.name_b = ([str(i) for i in range(len(side.bytes))] for side in (self.a, self.b))
+        self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
+
+    def pieces(self, text: str) -> list[str]:
+        if not self.b.within_words:
+            return [text]
+        return CUT.split(text) if "  " in text or MIXED_SPACE.search(text) or text[0] == " " or text[-1] == " " else text.split(" ")
+
+    def learn(self, pieces: list[str]) -> None:
+        """Aligns pieces, each after a space, and keeps their groups, links and numbers of tokens."""
+        joined = " ".join(pieces)
+        a, b, data = self.a.encode(" " + joined), self.b.encode(joined), f" {joined}".encode()
+        if b"".join(map(self.b.bytes.__getitem__, b)) != data or b"".join(map(self.a.bytes.__getitem__, a)) != data:
+            if len(pieces) == 1:
+                self.known[joined] = None
+            else:
+                for piece in pieces:
+                    self.learn([piece])
+            return
+        cuts = groups_of(list(accumulate(map(self.size_a.__getitem__, a))), list(accumulate(map(self.size_b.__getitem__, b))))
+        names_a, names_b = [self.name_a[i] for i in a], [self.name_b[i] for i in b]
+        ends = accumulate(len(piece) + 1 if piece.isascii() else len(piece.encode()) + 1 for piece in pieces)
+        groups, links, from_a, from_b, first_a, first_b = [], [], 0, 0, 0, 0
+        rest = iter(zip(pieces, ends))
+        piece, piece_end = next(rest)
+        for end, at_a, at_b in cuts:
+            # No token is empty, so one of each side ends with the group.
+            if from_a == at_a and from_b == at_b:
+                groups.append(names_a[at_a] + "|" + names_b[at_b])
+            else:
+                groups.append(",".join(names_a[from_a : at_a + 1]) + "|" + ",".join(names_b[from_b : at_b + 1]))
+            links.append((a[at_a] << 32) | b[at_b])
+            from_a, from_b = at_a + 1, at_b + 1
+            if end == piece_end:
+                self.known[piece] = ";".join(groups), array("q", links).tobytes(), from_a - first_a, from_b - first_b
+                groups, links, first_a, first_b = [], [], from_a, from_b
+                piece, piece_end = next(rest, ("", 0))
 
     def __call__(self, text: str | None):
         """n_a, n_b, n_groups, the groups as text, and each distinct link with its count."""
         none = (0, 0, 0, "", [], [], [])
         if not text:
             return none
-        whole = " " + text
-        a, b, data = self.a.encode(whole), self.b.encode(text), whole.encode()
-        if b"".join(map(self.b.bytes.__getitem__, b)) != data or b"".join(map(self.a.bytes.__getitem__, a)) != data:
+        pieces = self.pieces(text)
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        new = [piece for piece in set(pieces) if piece not in self.known]
+        # White space at the end of a piece would run into the space after it.
+        plain = [piece for piece in new if piece == piece.strip() != ""]
+        if plain:
+            self.learn(plain)
+        for piece in new:
+            if piece not in self.known:
+                self.learn([piece])
+        found = list(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del self.known[piece]
+        if None in found:
             return none
-        cuts = groups_of(list(accumulate(map(self.size_a.__getitem__, a))), list(accumulate(map(self.size_b.__getitem__, b))))
-        names_a, names_b = [self.name_a[i] for i in a], [self.name_b[i] for i in b]
-        groups, from_a, from_b = [], 0, 0
-        for at_a, at_b in cuts:
-            # No token is empty, so one of each side ends with the group.
-            groups.append(",".join(names_a[from_a : at_a + 1]) + "|" + ",".join(names_b[from_b : at_b + 1]))
-            from_a, from_b = at_a + 1, at_b + 1
-        links = np.fromiter(((a[at_a] << 32) | b[at_b] for at_a, at_b in cuts), np.int64, len(cuts))
-        links, times = np.unique(links, return_counts=True)
-        return len(a), len(b), len(cuts), ";".join(groups), links >> 32, links & 0xFFFFFFFF, times
+        groups, links, n_a, n_b = zip(*found)
+        links, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        return sum(n_a), sum(n_b), int(times.sum()), ";".join(groups), links >> 32, links & 0xFFFFFFFF, times
 
 
 _aligners: dict[int, Aligner] = {}
