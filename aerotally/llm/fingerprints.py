@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 PASSAGE = 24  # a longer sentence is cut after so many characters, so an edit leaves the rest alone
 CELLS = 12  # of a fingerprint: enough for a handful of changed passages
 PLACES = 3  # cells that hold a digest; also how much tables grow when a comparison fails
+MOST_CELLS = 64  # for each passage
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+|[^.!?\n]+")
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0x27D4EB2F165667C5))
 
@@ -52,75 +53,105 @@ def _mixed(keys: np.ndarray, by: np.uint64) -> np.ndarray:
     return keys ^ (keys >> np.uint64(29))
 
 
-class Table:
-    """Cells of (count, sum of digests, sum of their checks)."""
+class Tables:
+    """Tables of (count, sum of digests, sum of their checks), one after the other.
 
-    def __init__(self, cells: int):
-        self.part = np.uint64(cells // PLACES)
-        self.count = np.zeros(cells, np.int64)
-        self.keys = np.zeros(cells, np.uint64)
-        self.checks = np.zeros(cells, np.uint64)
+    Many small tables are worked on at once, as each step costs more than its
+    few numbers.
+    """
 
-    def add(self, keys: np.ndarray, times: np.ndarray | int = 1) -> Table:
-        """Adds digests ``times`` times each; -1 takes them out."""
-        factor = np.broadcast_to(np.int64(times), keys.shape)
-        at = np.concatenate([_mixed(keys, MIX[place]) % self.part + np.uint64(place) * self.part for place in range(PLACES)]).view(np.int64)
-        np.add.at(self.count, at, np.tile(factor, PLACES))
-        factor = factor.astype(np.uint64)
+    def __init__(self, cells: np.ndarray):
+        self.cells = cells
+        self.starts = np.cumsum(cells) - cells
+        self.count = np.zeros(cells.sum(), np.int64)
+        self.keys = np.zeros(len(self.count), np.uint64)
+        self.checks = np.zeros(len(self.count), np.uint64)
+
+    def add(self, keys: np.ndarray, tables: np.ndarray, times: np.ndarray) -> None:
+        """Adds each digest to its table, once or (with -1) takes it out."""
+        part = (self.cells // PLACES)[tables]
+        places = [
+            self.starts[tables] + place * part + (_mixed(keys, MIX[place]) % part.view(np.uint64)).view(np.int64) for place in range(PLACES)
+        ]
+        at, factor = np.concatenate(places), times.astype(np.uint64)
+        np.add.at(self.count, at, np.tile(times, PLACES))
         np.add.at(self.keys, at, np.tile(keys * factor, PLACES))
         np.add.at(self.checks, at, np.tile(_mixed(keys, MIX[PLACES]) * factor, PLACES))
-        return self
 
-    def peeled(self) -> tuple[np.ndarray, np.ndarray] | None:
-        """The digests in this table and their signs, or None if some can't be told apart."""
-        found = []
-        while self.count.any() or self.keys.any():
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.starts)
+
+    def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Takes out all digests that can be told: digests, their tables and signs."""
+        table_of = np.repeat(np.arange(len(self.cells)), self.cells)
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        while True:
             at = np.flatnonzero(np.abs(self.count) == 1)
-            signs = self.count[at]
+            signs, tables = self.count[at], table_of[at]
             keys = self.keys[at] * signs.astype(np.uint64)
-            alone = _mixed(keys, MIX[PLACES]) * signs.astype(np.uint64) == self.checks[at]
-            keys, first = np.unique(keys[alone], return_index=True)
-            if not len(keys):
-                return None
-            signs = signs[alone][first]
-            self.add(keys, -signs)
-            found.append((keys, signs))
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        keys, signs = (np.concatenate(side) for side in zip(*found))
-        return keys, signs
-
-
-def changes(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The digests that only ``one`` has, and those that only ``other`` has."""
-    cells = CELLS
-    while cells <= 64 * (len(one) + len(other) + CELLS):
-        table = Table(cells).add(one).add(other, -1)
-        # Changes of both signs meet at random, so the squares tell about how many there are.
-        about = int(table.count @ table.count) // PLACES
-        if about < cells and (told := table.peeled()) is not None:
-            keys, signs = told
-            return keys[signs > 0], keys[signs < 0]
-        cells = PLACES * max(cells, about)
-    # Only digests that clash in all their bits get here.
-    return np.setdiff1d(one, other), np.setdiff1d(other, one)
-
-
-def fingerprint(text: str, keys: np.ndarray) -> str:
-    """The table of a text's digests in base 64, after a digest of the whole text.
+            alone = np.flatnonzero(_mixed(keys, MIX[PLACES]) * signs.astype(np.uint64) == self.checks[at])
+            if not len(alone):
+                return tuple(map(np.concatenate, zip(*found)))
+            # A digest can be alone in more than one of its cells.
+            alone = alone[np.lexsort((keys[alone], tables[alone]))]
+            new = np.ones(len(alone), bool)
+            new[1:] = (keys[alone[1:]] != keys[alone[:-1]]) | (tables[alone[1:]] != tables[alone[:-1]])
+            told = keys[alone[new]], tables[alone[new]], signs[alone[new]]
+            self.add(told[0], told[1], -told[2])
+            found.append(told)
+
+
+def _flat(lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All digests in one array, and the number of the list each is from."""
+    return np.concatenate([np.zeros(0, np.uint64), *lists]), np.repeat(np.arange(len(lists)), [len(one) for one in lists])
+
+
+def changes(ones: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of digest lists, the digests that only the first has and those that only the second has."""
+    told: list = [None] * len(ones)
+    todo, cells = np.arange(len(ones)), np.full(len(ones), CELLS)
+    while len(todo):
+        tables = Tables(cells)
+        for side, sign in ((ones, 1), (others, -1)):
+            keys, owners = _flat([side[pair] for pair in todo])
+            tables.add(keys, owners, np.full(len(keys), sign))
+        # Changes fall into cells at random, so the spread of the counts tells about how many there are.
+        total = tables.sums(tables.count)
+        about = np.maximum(np.abs(total), tables.sums(tables.count**2) - total**2 // cells) // PLACES
+        keys, owners, signs = tables.peel()
+        failed = tables.sums((tables.count != 0) | (tables.keys != 0)) > 0
+        order = np.argsort(owners, kind="stable")
+        ends = np.cumsum(np.bincount(owners, minlength=len(todo)))[:-1]
+        for pair, own, sign, again in zip(todo, np.split(keys[order], ends), np.split(signs[order], ends), failed):
+            if not again:
+                told[pair] = own[sign > 0], own[sign < 0]
+            elif cells.max() > MOST_CELLS * (len(ones[pair]) + len(others[pair]) + CELLS):
+                # Only digests that clash in all their bits get here.
+                told[pair] = np.setdiff1d(ones[pair], others[pair]), np.setdiff1d(others[pair], ones[pair])
+        open_still = np.array([told[pair] is None for pair in todo], bool)
+        todo, cells = todo[open_still], PLACES * np.maximum(cells, about)[open_still]
+    return told
+
+
+def fingerprints(texts: Sequence[str], keys: Sequence[np.ndarray]) -> list[str]:
+    """The table of each text's digests in base 64, after a digest of the whole text.
 
     Equal texts have equal fingerprints.  The digest tells texts apart that
     hold the same passages in another order.
     """
-    table = Table(CELLS).add(keys)
-    parts = (np.uint64(xxhash.xxh3_64_intdigest(text)), table.count.astype("<i4"), table.keys, table.checks.astype("<u4"))
-    return base64.b64encode(b"".join(part.tobytes() for part in parts)).decode()
+    tables = Tables(np.full(len(texts), CELLS))
+    all_keys, owners = _flat(keys)
+    tables.add(all_keys, owners, np.ones(len(all_keys), np.int64))
+    parts = [part.reshape(-1, CELLS) for part in (tables.count.astype("<i4"), tables.keys, tables.checks.astype("<u4"))]
+    return [
+        base64.b64encode(xxhash.xxh3_64_digest(text) + b"".join(part[i].tobytes() for part in parts)).decode() for i, text in enumerate(texts)
+    ]
 
 
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """The share of passages that two texts have in common, from 0 to 1; empty texts are alike."""
-    total = len(one) + len(other)
-    return 1 - sum(map(len, changes(one, other))) / total if total else 1.0
+def likeness(ones: Sequence[np.ndarray], others: Sequence[np.ndarray]) -> list[float]:
+    """The share of passages that each pair of texts has in common, from 0 to 1; empty texts are alike."""
+    totals = [len(one) + len(other) for one, other in zip(ones, others)]
+    return [1 - sum(map(len, changed)) / total if total else 1.0 for changed, total in zip(changes(ones, others), totals)]
 
 
 def compared(rows: DataFrame, versions: Mapping[str, str], *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -138,18 +169,20 @@ def compared(rows: DataFrame, versions: Mapping[str, str], *, text: str = "text"
     schema = T.StructType([*held.schema.fields[: len(keep)], *new])
     kinds = [to_arrow_type(field.dataType) for field in new]
 
-    def answers(texts: tuple[str | None, ...]):
-        own, *others = ((text := t or "", digests(text)) for t in texts)
-        row = [fingerprint(*own)]
-        for other in others:
-            row += [fingerprint(*other), likeness(own[1], other[1])]
-        return row
+    def answers(texts: list[list[str]]):
+        own, *others = keys = [list(map(digests, column)) for column in texts]
+        near = likeness(own * len(others), [one for other in others for one in other]) if others else []
+        shown = [fingerprints(*side) for side in zip(texts, keys)]
+        yield shown[0]
+        for i, column in enumerate(shown[1:]):
+            yield column
+            yield near[i * len(own) : (i + 1) * len(own)]
 
     def run(batches):
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                found = zip(*map(answers, zip(*(column.to_pylist() for column in part.columns[len(keep) :]))))
+            for low in range(0, batch.num_rows, 250):
+                part = batch.slice(low, 250)
+                found = answers([[text or "" for text in column.to_pylist()] for column in part.columns[len(keep) :]])
                 new_columns = [pa.array(column, kind) for column, kind in zip(found, kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *new_columns], schema.names)
 

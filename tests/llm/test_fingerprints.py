@@ -34,10 +34,10 @@ def test_likeness_equals_the_share_of_common_passages(spark):
 
 
 def test_changed_digests_are_recovered_at_any_size():
-    for changed in (0, 1, 5, 40, 3000):
-        one = fingerprints.digests(LONG)
-        other = fingerprints.digests("".join(f"New {i}." for i in range(changed)) + LONG[len(LONG) // 4 :])
-        lost, new = fingerprints.changes(one, other)
+    one = fingerprints.digests(LONG)
+    versions = ["".join(f"New {i}." for i in range(changed)) + LONG[len(LONG) // 4 :] for changed in (0, 1, 5, 40, 3000)]
+    others = [fingerprints.digests(text) for text in [*versions, LONG, ""]]
+    for other, (lost, new) in zip(others, fingerprints.changes([one] * len(others), others), strict=True):
         assert set(lost.tolist()) == set(one.tolist()) - set(other.tolist())
         assert set(new.tolist()) == set(other.tolist()) - set(one.tolist())
 
