@@ -19,6 +19,7 @@ from aerotally.plans.files import FILE_KEYS, running_file_totals
 from aerotally.sources.tables import read_table
 from aerotally.sources.topics import folder_stream, publish_new, read_topic, replay_from_start, tail_marks
 from aerotally.streaming import jobs
+from aerotally.streaming.offsets import new_rows
 from aerotally.streaming.runs import new_run_folder
 from aerotally.streaming.sinks import VersionedTable
 
@@ -187,7 +188,7 @@ def per_file_airport_counts(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_folder(spark, "per_file_airport_counts")
     schema = "file_name string, line_number long, line string"
     lines = spark.readStream.schema(schema).option("pathGlobFilter", FILES_FILE).parquet(tables)
-    jobs.file_airport_counts(lines.dropDuplicates(FILE_KEYS), path=f"{run}/counts",
+    jobs.file_airport_counts(new_rows(lines, ["file_name"], "line_number"), path=f"{run}/counts",
                              checkpoint=f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/counts").groupBy("file_name", "airport_code").agg(
         F.sum("flight_count").alias("flight_count")

@@ -8,15 +8,15 @@ restarted job resumes where it stopped and no message counts twice.
 
 Exports can hold exact copies of a message.  Kafka never delivers an
 offset twice to one checkpointed query, so copies only come from
-overlapping exports.  They are dropped whenever they arrive, which keeps a
-state row for each message; ``dedupe_within`` can bound that.
+overlapping exports.  They are dropped whenever they arrive; the state holds
+the ranges of offsets read so far (see ``aerotally.streaming.offsets``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,7 @@ from aerotally.operators.messages import COORDS, fld, usable_predicate, with_fie
 from aerotally.operators.traffic import busiest_first, explode_endpoints
 from aerotally.plans.files import typed_flights
 from aerotally.sources.topics import as_records
+from aerotally.streaming.offsets import new_messages, state_on_disk
 from aerotally.streaming.runs import AVAILABLE_NOW
 from aerotally.streaming.sinks import VersionedTable, console_top, counts_as_lines, print_rows, text_snapshot
 
@@ -42,11 +43,10 @@ def _start(df: DataFrame, *, checkpoint: str, trigger: Mapping, mode: str = "app
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         w = w.queryName(name)
-    if each_batch is not None:
-        return w.foreachBatch(each_batch).start()
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.format(fmt).start(path)
+    with state_on_disk(df.sparkSession):
+        return w.foreachBatch(each_batch).start() if each_batch is not None else w.format(fmt).start(path)
 
 
 def checked(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
@@ -66,15 +66,16 @@ def checked(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
 def once_per_message(df: DataFrame, dedupe_within: str | None) -> DataFrame:
     """Drop copies of a (topic, partition, offset).
 
-    By default copies are dropped whenever they arrive, at the cost of one
-    state row for each message.  A span such as ``"1 hour"`` bounds the state
-    for feeds whose copies arrive that close together, and None turns this off
-    for Kafka, which never sends an offset twice to a checkpointed query.
+    By default copies are dropped whenever they arrive, with a state that grows
+    with the gaps between offsets.  A span such as ``"1 hour"`` keeps a state
+    row for each message of that time instead, for feeds that number messages
+    with many gaps.  None turns this off for Kafka, which never sends an offset
+    twice to a checkpointed query.
     """
     if not dedupe_within:
         return df
     if dedupe_within == EVER:
-        return df.dropDuplicates(COORDS)
+        return new_messages(df)
     return (
         df.withColumn("_seen_at", F.current_timestamp())
         .withWatermark("_seen_at", dedupe_within)
@@ -83,11 +84,21 @@ def once_per_message(df: DataFrame, dedupe_within: str | None) -> DataFrame:
     )
 
 
+def usable_once(records: DataFrame, *columns: Column, on_malformed: str = "skip", dedupe_within: str | None = EVER) -> DataFrame:
+    """Coordinates and ``columns`` of every usable message, without copies.
+
+    Malformed messages go last, so that they leave no gaps in the state.
+    """
+    df = with_fields(records) if on_malformed == "skip" else checked(records, on_malformed)
+    once = once_per_message(df.select(*COORDS, *columns, usable_predicate().alias("_usable")), dedupe_within)
+    return once.where("_usable").drop("_usable")
+
+
 def running_airport_totals(records: DataFrame, *, on_malformed: str = "skip",
                            dedupe_within: str | None = EVER) -> DataFrame:
     """Streaming departures-plus-arrivals totals per airport (complete mode)."""
-    df = checked(records, on_malformed).select(*COORDS, fld("origin").alias("origin"), fld("dest").alias("dest"))
-    df = once_per_message(df, dedupe_within)
+    df = usable_once(records, fld("origin").alias("origin"), fld("dest").alias("dest"), on_malformed=on_malformed,
+                     dedupe_within=dedupe_within)
     return explode_endpoints(df).groupBy("airport_code").agg(F.count(F.lit(1)).alias("flight_count"))
 
 
@@ -161,8 +172,8 @@ def ingest_flights(
     """Land typed flights partitioned by flight date, and malformed messages
     with their reason in a quarantine table.  Both use Spark's file sink,
     whose commit log writes each trigger exactly once across restarts."""
-    df = with_fields(records)
-    flights = once_per_message(df.where(usable_predicate()).select(*COORDS, *typed_flights()), dedupe_within)
+    df = with_fields(once_per_message(records.select(*COORDS, "value"), dedupe_within))
+    flights = df.where(usable_predicate()).select(*COORDS, *typed_flights())
     # Few tasks write a date, so each trigger adds few files to its folder.
     flights = flights.repartition("flight_date", F.pmod("offset", F.lit(WRITERS_PER_DATE)))
     bad = df.where(~usable_predicate()).select(
@@ -171,7 +182,6 @@ def ingest_flights(
         F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"),
         "line",
     )
-    bad = once_per_message(bad, dedupe_within)
     q1 = _start(flights, checkpoint=f"{checkpoint}/flights", trigger=trigger, fmt="parquet", path=flights_path,
                 partition_by=["flight_date"])
     q2 = _start(bad, checkpoint=f"{checkpoint}/quarantine", trigger=trigger, fmt="parquet", path=quarantine_path)
@@ -195,7 +205,7 @@ def republish_clean_lines(
 
     Each source topic has its own pair, such as ``flights_clean.east``, in
     which messages keep their partition and offset and so stay distinct."""
-    df = with_fields(records)
+    df = with_fields(once_per_message(records, dedupe_within))
     key = F.concat_ws("-", fld("carrier"), fld("flight_num"), fld("flight_date"))
     clean = df.where(usable_predicate()).select(
         F.encode(key, "UTF-8").alias("key"),
@@ -210,7 +220,6 @@ def republish_clean_lines(
         "key", "value", F.concat(F.lit(f"{dead_letter_topic}."), "topic").alias("topic"), "partition", "offset",
         "timestamp", "timestampType",
     )
-    clean, dead = once_per_message(clean, dedupe_within), once_per_message(dead, dedupe_within)
     q1 = _start(clean, checkpoint=f"{checkpoint}/clean", trigger=trigger, fmt="parquet", path=clean_path)
     q2 = _start(dead, checkpoint=f"{checkpoint}/dead", trigger=trigger, fmt="parquet", path=dead_letter_path)
     return q1, q2
@@ -263,11 +272,10 @@ def upsert_daily_airport_traffic(
     """Departures and arrivals per (flight date, airport), upserted each
     trigger for the rows that trigger changed; late flight dates update
     their old rows (no watermark drops anything)."""
-    df = checked(records).select(
-        *COORDS, flight_date(fld("flight_date")).alias("flight_date"),
-        fld("origin").alias("origin"), fld("dest").alias("dest"),
+    df = usable_once(
+        records, flight_date(fld("flight_date")).alias("flight_date"), fld("origin").alias("origin"),
+        fld("dest").alias("dest"), dedupe_within=dedupe_within,
     ).where(F.col("flight_date").isNotNull())
-    df = once_per_message(df, dedupe_within)
     ends = df.select(
         "flight_date",
         F.explode(F.array(
@@ -300,7 +308,7 @@ def delay_alerts(
     """Append an alert row for every message departing ``threshold`` late."""
     from aerotally.plans.reports import delay_alerts_from
 
-    alerts = once_per_message(delay_alerts_from(checked(records), threshold), dedupe_within)
+    alerts = delay_alerts_from(checked(once_per_message(records.select(*COORDS, "value"), dedupe_within)), threshold)
     return _start(alerts, checkpoint=checkpoint, trigger=trigger, fmt="parquet", path=path)
 
 
