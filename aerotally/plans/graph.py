@@ -1,13 +1,19 @@
-"""Route-graph jobs: components, distances from a hub, PageRank."""
+"""Route-graph jobs: components, distances and arrivals from a hub, PageRank."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.lines import flight_date, hhmm_value, to_decimal
+from aerotally.operators.connections import earliest_arrivals
 from aerotally.operators.graph import bfs_levels, connected_components, pagerank
+from aerotally.operators.messages import fld
 from aerotally.operators.traffic import busiest_first, top_k
-from aerotally.plans.common import routes
+from aerotally.plans.common import routes, usable
+from aerotally.plans.traffic import top_airports
 
 
 def _route_weights(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,3 +60,30 @@ def airport_pagerank(spark: SparkSession, tables: str, damping: float = 0.85, to
     edges = weights.where(F.col("src") != F.col("dst"))
     ranks = pagerank(nodes, edges, damping=damping, tol=tol)
     return ranks.select(F.col("id").alias("airport_code"), "score")
+
+
+def earliest_arrival_from_hub(spark: SparkSession, tables: str, source: str | None = None,
+                              start: dt.datetime = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The earliest moment each airport can be reached from ``source``
+    (default: the busiest airport) over any number of flown connections.
+
+    A flight arrives when the clock next shows its arrival time, so one that
+    shows its departure time again is a day later.  ``start`` is in UTC if it
+    has no time zone.
+    """
+    if source is None:
+        source = top_airports(spark, tables, k=1).first()["airport_code"]
+    start = start if start.tzinfo else start.replace(tzinfo=dt.timezone.utc)
+    minutes = lambda name: (F.floor(F.col(name) / 100) * 60 + F.col(name) % 100) % 1440
+    flown = usable(spark, tables, {
+        "origin": fld("origin"), "dest": fld("dest"), "day": F.unix_date(flight_date(fld("flight_date"))),
+        "dep": hhmm_value(fld("dep_time")), "arr": hhmm_value(fld("arr_time")), "cancelled": to_decimal(fld("cancelled")),
+    }).where("cancelled = 0 and day is not null and dep is not null and arr is not null")
+    departs = F.col("day").cast("long") * 1440 + minutes("dep")
+    takes = F.pmod(minutes("arr") - minutes("dep") - 1, F.lit(1440)) + 1
+    second = 1_000_000
+    flights = flown.select("origin", "dest", (departs * 60 * second).alias("departs"), ((departs + takes) * 60 * second).alias("arrives"))
+    begins = (start - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return earliest_arrivals(flights, source, begins).select(
+        F.col("id").alias("airport_code"), F.timestamp_micros("arrives").alias("earliest_arrival")
+    )
