@@ -94,3 +94,17 @@ def split_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(F.size("fields"), F.lit(0)).cast("int").alias("n_fields"),
         F.col("fields"),
     )
+
+
+def unsent_lines(lines: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows of ``lines`` whose ``line`` is no message's ``value``, byte for byte.
+
+    Rows meet by a hash of eight bytes, on which both sides are sorted, and
+    are compared in full where it agrees.  A text that many lines share is one
+    value on the other side.
+    """
+    told = values.where(F.col("value").isNotNull()).distinct().select(F.xxhash64("value").alias("_hash"), "value")
+    sent = F.encode("line", "UTF-8")
+    asked = lines.withColumn("_own", F.xxhash64(sent))
+    # Written as "not different", so that the texts don't become sort keys.
+    return asked.join(told, (F.col("_own") == F.col("_hash")) & ~(sent != F.col("value")), "left_anti").drop("_own")

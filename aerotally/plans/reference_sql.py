@@ -314,6 +314,43 @@ UNION ALL
 SELECT airportcode, flightcount FROM ({_STORED}) s
 WHERE NOT EXISTS (SELECT 1 FROM totals t WHERE t.airport_code = s.airportcode)"""
 
+SERVING_TABLE_HISTORY = PRELUDE + f"""
+, versions AS (
+  SELECT {_bucket(86400)} AS interval_start, row_number() OVER (ORDER BY interval_start) AS version FROM msgs GROUP BY 1
+), counted AS (
+  SELECT airport_code, version, count(*) AS n FROM endpoints JOIN versions ON {_bucket(86400)} = interval_start GROUP BY ALL
+), snapshots AS (
+  SELECT 0 AS version, NULL AS interval_start, airportcode, flightcount FROM ({_STORED})
+  UNION ALL
+  SELECT version, interval_start, airportcode, coalesce(total, flightcount) FROM (
+    SELECT v.version, v.interval_start, c.airportcode, s.flightcount,
+           (SELECT CAST(sum(n) AS DOUBLE) FROM counted WHERE airport_code = c.airportcode AND version <= v.version) AS total,
+           s.airportcode IS NOT NULL AS was_stored
+    FROM versions v CROSS JOIN (SELECT airport_code AS airportcode FROM totals UNION SELECT airportcode FROM ({_STORED})) c
+    LEFT JOIN ({_STORED}) s USING (airportcode)) WHERE was_stored OR total IS NOT NULL)
+SELECT s.version, s.interval_start, s.airportcode, s.flightcount,
+       CASE WHEN s.version = 0 THEN NULL WHEN p.version IS NULL THEN 'inserted'
+            WHEN s.flightcount IS DISTINCT FROM p.flightcount THEN 'changed' ELSE 'same' END AS change
+FROM snapshots s LEFT JOIN snapshots p ON p.version = s.version - 1 AND p.airportcode = s.airportcode"""
+
+
+def _clean(code: str) -> str:
+    edge = r'[\s\x0B\x{85}\p{Z}"]'
+    bare = f"regexp_replace({code}, '^{edge}+|{edge}+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({bare}, '[A-Za-z]{{3}}') THEN upper({bare}) END"
+
+
+CLEAN_SERVING_TABLE = PRELUDE + f"""
+SELECT airportcode, coalesce(CAST(sum(n) AS DOUBLE), sum(flightcount)) AS flightcount FROM (
+  SELECT {_clean('airport_code')} AS airportcode, flight_count AS n, NULL AS flightcount FROM totals
+  UNION ALL
+  SELECT {_clean('airportcode')}, NULL, flightcount FROM ({_STORED}))
+WHERE airportcode IS NOT NULL GROUP BY airportcode"""
+
+PUBLISH_MISSING_LINES = """
+SELECT DISTINCT file_name, line_number, line FROM flight_files
+WHERE encode(line) NOT IN (SELECT value FROM flight_messages WHERE value IS NOT NULL)"""
+
 _FILE_LINES = f"""
 WITH lines AS (SELECT DISTINCT ON (file_name, line_number) file_name, line_number, line FROM flight_files),
 split_msgs AS (SELECT file_name, line_number, line, {_SPLIT} AS fields FROM lines),

@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from aerotally.functions.lines import decode_utf8
 from aerotally.plans.files import FILE_KEYS, running_file_totals
 from aerotally.sources.tables import read_table
-from aerotally.sources.topics import folder_stream, publish_new, read_topic, replay_from_start, tail_marks
+from aerotally.operators.messages import unsent_lines
+from aerotally.sources.topics import (
+    folder_stream,
+    publish_new,
+    read_topic,
+    read_topic_if_any,
+    replay_from_start,
+    tail_marks,
+)
 from aerotally.streaming import jobs
 from aerotally.streaming.offsets import new_rows
+from aerotally.streaming.partitions import PartitionedTable
 from aerotally.streaming.runs import new_run_folder
 from aerotally.streaming.sinks import VersionedTable
 
@@ -101,11 +110,8 @@ def text_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 def upsert_daily_airport_traffic(spark: SparkSession, tables: str) -> DataFrame:
     """The keyed daily traffic table after the stream."""
     run = new_run_folder(spark, "upsert_daily_airport_traffic")
-    table = VersionedTable(spark, f"{run}/daily", ["flight_date", "airport_code"])
-    empty = spark.createDataFrame(
-        [], "flight_date date, airport_code string, departures long, arrivals long, total long"
-    )
-    table.create_if_missing(empty)
+    schema = "flight_date date, airport_code string, departures long, arrivals long, total long"
+    table = PartitionedTable(spark, f"{run}/daily", schema, ["flight_date", "airport_code"], "flight_date")
     q = jobs.upsert_daily_airport_traffic(message_stream(spark, tables), table=table,
                                           checkpoint=f"{run}/checkpoint")
     q.awaitTermination()
@@ -130,6 +136,25 @@ def publish_flight_files(spark: SparkSession, tables: str, topic: str = "flights
     return back.select("topic", decode_utf8("value").alias("line"))
 
 
+def publish_missing_lines(spark: SparkSession, tables: str, folder: str | None = None, topic: str = "flights_in") -> DataFrame:
+    """Finish an interrupted publish: send the landed lines that no message carries.
+
+    ``folder`` is the topic store to publish into; what it holds already
+    counts as published, so a second run sends nothing.  Returns the lines sent.
+    """
+    run = new_run_folder(spark, "publish_missing_lines")
+    folder = folder or f"{run}/topics"
+    values = read_table(spark, tables, "flight_messages").select("value")
+    if (sent := read_topic_if_any(spark, folder)) is not None:
+        values = values.unionByName(sent.select("value"))
+    lines = read_table(spark, tables, "flight_files").select(*FILE_KEYS, "line").distinct()
+    # Written before anything is sent, as sending changes what is missing.
+    unsent_lines(lines, values).write.parquet(f"{run}/missing")
+    missing = spark.read.schema(lines.schema).parquet(f"{run}/missing")
+    publish_new(jobs.publish_lines(missing, topic), folder)
+    return missing
+
+
 def running_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The newest running total of every airport the stream counted."""
     run = new_run_folder(spark, "running_totals")

@@ -170,12 +170,9 @@ def publish_new(records: DataFrame, folder: str) -> None:
     Their offsets continue after those stored, so no two messages share an
     identity.  One publisher at a time may write to a folder.
     """
-    try:
-        marks = tail_marks(read_topic(records.sparkSession, folder)).withColumnRenamed("offset", "_next")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
+    stored = read_topic_if_any(records.sparkSession, folder)
+    if stored is not None:
+        marks = tail_marks(stored).withColumnRenamed("offset", "_next")
         records = records.join(marks, ["topic", "partition"], "left").withColumn(
             "offset", F.col("offset") + F.coalesce("_next", F.lit(0))
         )
@@ -193,3 +190,13 @@ def read_topic(spark: SparkSession, folder: str, topic: str | None = None) -> Da
     """Read a folder-backed topic back as a batch of records."""
     df = spark.read.schema(KAFKA_SCHEMA).parquet(folder)
     return df.where(F.col("topic") == topic) if topic else df
+
+
+def read_topic_if_any(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The records of a folder-backed topic, or None before anything was published."""
+    try:
+        return read_topic(spark, folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

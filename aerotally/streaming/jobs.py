@@ -27,6 +27,7 @@ from aerotally.operators.traffic import busiest_first, explode_endpoints
 from aerotally.plans.files import typed_flights
 from aerotally.sources.topics import as_records
 from aerotally.streaming.offsets import new_messages, state_on_disk
+from aerotally.streaming.partitions import PartitionedTable
 from aerotally.streaming.runs import AVAILABLE_NOW
 from aerotally.streaming.sinks import VersionedTable, console_top, counts_as_lines, print_rows, text_snapshot
 
@@ -264,14 +265,15 @@ def interval_text_snapshot(
 def upsert_daily_airport_traffic(
     records: DataFrame,
     *,
-    table: VersionedTable,
+    table: PartitionedTable,
     checkpoint: str,
     trigger: Mapping = AVAILABLE_NOW,
     dedupe_within: str | None = EVER,
 ) -> StreamingQuery:
     """Departures and arrivals per (flight date, airport), upserted each
     trigger for the rows that trigger changed; late flight dates update
-    their old rows (no watermark drops anything)."""
+    their old rows (no watermark drops anything).  Only the dates that a trigger
+    changed are written."""
     df = usable_once(
         records, flight_date(fld("flight_date")).alias("flight_date"), fld("origin").alias("origin"),
         fld("dest").alias("dest"), dedupe_within=dedupe_within,
@@ -290,7 +292,7 @@ def upsert_daily_airport_traffic(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.count()
-        table.upsert(batch)
+        table.upsert(batch, batch_id)
         batch.unpersist()
 
     return _start(counts, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)

@@ -47,6 +47,8 @@ CASES = {
     "stale_serving_keys": (serving.stale_serving_keys, ref.STALE_SERVING_KEYS),
     "serving_table_diff": (serving.serving_table_diff, ref.SERVING_TABLE_DIFF),
     "serving_after_counts": (serving.serving_after_counts, ref.SERVING_AFTER_COUNTS),
+    "serving_table_history": (serving.serving_table_history, ref.SERVING_TABLE_HISTORY),
+    "clean_serving_table": (serving.clean_serving_table, ref.CLEAN_SERVING_TABLE),
     "backfill_serving_from_files": (serving.backfill_serving_from_files, ref.BACKFILL_SERVING_FROM_FILES),
     "parse_flights": (files.parse_flights, ref.PARSE_FLIGHTS),
     "consumer_run_intake": (intake.consumer_run_intake, ref.CONSUMER_RUN_INTAKE),

@@ -22,6 +22,7 @@ CASES = {
     "group_subscription": (streams.group_subscription, ref.GROUP_SUBSCRIPTION),
     "per_file_airport_counts": (streams.per_file_airport_counts, ref.PER_FILE_AIRPORT_COUNTS),
     "file_stream_running_totals": (streams.file_stream_running_totals, ref.FILE_STREAM_RUNNING_TOTALS),
+    "publish_missing_lines": (streams.publish_missing_lines, ref.PUBLISH_MISSING_LINES),
     "publish_flight_files": (streams.publish_flight_files, ref.PUBLISH_FLIGHT_FILES),
 }
 
