@@ -168,10 +168,15 @@ def _top_of_chunk(k: int):
     return run
 
 
-def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, every: str = INTERVAL,
-                               chunk_seconds: int = 3600) -> DataFrame:
-    """After every arrival interval with messages, the ``k`` busiest airports.
+def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, every: str = INTERVAL) -> DataFrame:
+    """After every arrival interval with messages, the ``k`` busiest airports."""
+    return busiest_after_each(messages(spark, tables), changed_totals_per_interval(spark, tables, every), k, every)
 
+
+def busiest_after_each(m: DataFrame, changed: DataFrame, k: int = 10, every: str = INTERVAL, chunk_seconds: int = 3600) -> DataFrame:
+    """The ``k`` busiest airports after every interval of the messages ``m``.
+
+    ``changed`` holds the running totals that each interval changed.
     Intervals are processed in chunks of ``chunk_seconds`` (an hour), one
     group per chunk.  A chunk starts from the top ``k`` airports at its
     start (totals only grow, so an airport outside that set can only enter
@@ -179,14 +184,14 @@ def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, ev
     group holds at most one chunk's changes, bounded by the calendar and
     the number of airports, never by traffic volume.
     """
-    m = messages(spark, tables)
+
     def chunk_of(ts: str):
         return F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds).cast("long")
 
     ticks = m.select(_interval(every=every).alias("interval_start")).distinct().withColumn(
         "chunk", chunk_of("interval_start")
     )
-    changed = changed_totals_per_interval(spark, tables, every).withColumn("chunk", chunk_of("interval_start"))
+    changed = changed.withColumn("chunk", chunk_of("interval_start"))
     chunk_end = changed.groupBy("airport_code", "chunk").agg(F.max("running_total").alias("running_total"))
     # Totals at the start of chunk c are the totals at the end of chunk c - 1.
     after = chunk_end.withColumn("chunk", F.col("chunk") + 1)

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.lines import decode_utf8
 from aerotally.plans.files import FILE_KEYS, running_file_totals
+from aerotally.plans.intervals import INTERVAL, busiest_after_each
 from aerotally.sources.tables import read_table
 from aerotally.operators.messages import unsent_lines
 from aerotally.sources.topics import (
+    KAFKA_SCHEMA,
     folder_stream,
     publish_new,
+    publish_to_folder,
     read_topic,
     read_topic_if_any,
     replay_from_start,
@@ -165,6 +168,26 @@ def running_totals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def changed_totals_per_interval(spark: SparkSession, tables: str, every: str = INTERVAL, printer=print) -> DataFrame:
+    """After each arrival interval, the new running totals of the airports it changed."""
+    run = new_run_folder(spark, "changed_totals_per_interval")
+    # An empty message long after all others closes the last intervals.
+    after = F.max("timestamp") + F.expr("interval 1 day")
+    end = read_table(spark, tables, "flight_messages").agg(after.alias("timestamp")).withColumns(
+        {"topic": F.lit("end of export"), "partition": F.lit(0), "offset": F.lit(0).cast("long"), "timestampType": F.lit(1)}
+    ).withColumns({"key": F.lit(None).cast("binary"), "value": F.lit(None).cast("binary")})
+    publish_to_folder(end.select(*KAFKA_SCHEMA.names), f"{run}/end")
+    records = message_stream(spark, tables).unionByName(folder_stream(spark, f"{run}/end"))
+    jobs.interval_totals(records, path=f"{run}/changes", checkpoint=f"{run}/checkpoint", every=every, printer=printer).awaitTermination()
+    return spark.read.parquet(f"{run}/changes").select("interval_start", "airport_code", "running_total")
+
+
+def running_top10_per_interval(spark: SparkSession, tables: str, k: int = 10, every: str = INTERVAL, printer=print) -> DataFrame:
+    """After every arrival interval with messages, the ``k`` busiest airports, from the streamed totals."""
+    changed = changed_totals_per_interval(spark, tables, every, printer)
+    return busiest_after_each(read_table(spark, tables, "flight_messages"), changed, k, every)
+
+
 def delay_alerts(spark: SparkSession, tables: str, threshold: float = 60.0) -> DataFrame:
     """The alerts streamed out for messages departing ``threshold`` minutes late or more."""
     run = new_run_folder(spark, "delay_alerts")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -414,3 +414,52 @@ def changed_airport_totals(
         batch.withColumn("trigger", F.lit(batch_id)).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return _start(totals, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)
+
+
+def interval_totals(
+    records: DataFrame,
+    *,
+    path: str,
+    checkpoint: str,
+    every: str = "20 seconds",
+    late: str = "7 hours",
+    trigger: Mapping = AVAILABLE_NOW,
+    top_n: int = 10,
+    printer: Printer = print,
+) -> StreamingQuery:
+    """After each arrival interval, the new running totals of the airports it changed.
+
+    An interval closes once messages stamped ``late`` after it arrive, so
+    intervals come whole and in order however the triggers fall; any later
+    message, a copy or one without a value, can close the last ones.  Rows
+    (interval_start, airport_code, running_total) go to a folder for each
+    trigger, and the ``top_n`` busiest airports after its last interval are
+    printed.  Triggers take turns between two folders of totals, so a retried
+    one finds what the trigger before it left.
+    """
+    # The test names the timestamp, so that it runs after all messages have moved the watermark.
+    usable = F.when(F.col("timestamp").isNotNull(), usable_predicate()).otherwise(F.lit(False))
+    df = with_fields(records.withWatermark("timestamp", late)).where(usable)
+    df = df.select(*COORDS, "timestamp", fld("origin").alias("origin"), fld("dest").alias("dest"))
+    ends = explode_endpoints(df.dropDuplicatesWithinWatermark(COORDS), keep=["timestamp"])
+    counts = ends.groupBy(F.window("timestamp", every).alias("interval"), "airport_code").agg(F.count(F.lit(1)).alias("n"))
+    schema = "airport_code string, running_total long"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = spark.read.schema(schema).parquet(f"{checkpoint}/totals/{(batch_id - 1) % 2}") if batch_id else spark.createDataFrame([], schema)
+        in_order = Window.partitionBy("airport_code").orderBy("interval")
+        total = F.coalesce("running_total", F.lit(0)) + F.sum("n").over(in_order)
+        changes = batch.join(known, "airport_code", "left").select(
+            F.col("interval.start").alias("interval_start"), "airport_code", total.alias("running_total")
+        )
+        changes.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        changes = spark.read.schema(changes.schema).parquet(f"{path}/batch_id={batch_id}")
+        totals = known.unionByName(changes.drop("interval_start")).groupBy("airport_code").agg(F.max("running_total").alias("running_total"))
+        totals.write.mode("overwrite").parquet(f"{checkpoint}/totals/{batch_id % 2}")
+        last = changes.agg(F.max("interval_start")).first()[0]
+        if last is not None:
+            totals = spark.read.schema(schema).parquet(f"{checkpoint}/totals/{batch_id % 2}")
+            console_top(totals, busiest_first("running_total"), top_n, f"-- interval {last}: busiest airports", printer)
+
+    return _start(counts, checkpoint=checkpoint, trigger=trigger, each_batch=each_batch)

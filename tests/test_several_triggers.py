@@ -46,6 +46,22 @@ def test_hourly_departures_agree_for_one_and_four_triggers(spark, sf0001, scratc
     assert found[0][0] and found[0][1] and found[0] == found[1]
 
 
+def test_interval_totals_agree_for_one_and_four_triggers(spark, sf0001, scratch):
+    messages = read_table(spark, sf0001, "flight_messages").persist()
+    found, printed = [], []
+    for name, cuts in (("one", [1, 32]), ("four", [1, 9, 16, 23, 32])):
+        for low, high in zip(cuts, cuts[1:]):
+            day = F.dayofmonth("timestamp")
+            publish_to_folder(messages.where((day >= low) & (day < high)).coalesce(1), f"{scratch}/{name}/topic")
+            jobs.interval_totals(folder_stream(spark, f"{scratch}/{name}/topic"), path=f"{scratch}/{name}/changes",
+                                 checkpoint=f"{scratch}/{name}/checkpoint", printer=printed.append).awaitTermination()
+        changes = spark.read.parquet(f"{scratch}/{name}/changes").drop("batch_id")
+        found.append(rows_of(changes))
+    messages.unpersist()
+    assert len(found[0]) > 1000 and found[0] == found[1]
+    assert sum(line.startswith("-- interval") for line in printed) >= 5
+
+
 def test_snapshot_keeps_the_newest_interval_whole(spark, scratch):
     snapshots = []
     for rows in (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from inspect import signature
+
 import pytest
 
 from aerotally.plans import reference_sql as ref
@@ -16,6 +18,8 @@ CASES = {
     "text_snapshot": (streams.text_snapshot, ref.TEXT_SNAPSHOT),
     "text_snapshot_subdir": (streams.text_snapshot_subdir, ref.TEXT_SNAPSHOT_SUBDIR),
     "upsert_daily_airport_traffic": (streams.upsert_daily_airport_traffic, ref.UPSERT_DAILY_AIRPORT_TRAFFIC),
+    "changed_totals_per_interval": (streams.changed_totals_per_interval, ref.CHANGED_TOTALS_PER_INTERVAL),
+    "running_top10_per_interval": (streams.running_top10_per_interval, ref.RUNNING_TOP10_PER_INTERVAL),
     "delay_alerts": (streams.delay_alerts, ref.DELAY_ALERTS),
     "running_totals": (streams.running_totals, ref.AIRPORT_TOTALS),
     "start_position": (streams.start_position, ref.START_POSITION),
@@ -35,7 +39,7 @@ def duck(sf001):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_stream_result_matches_reference_sql(spark, sf001, duck, name):
     job, sql = CASES[name]
-    kwargs = {"printer": lambda _line: None} if name in ("airport_popularity", "airport_traffic_monitor") else {}
+    kwargs = {"printer": lambda _line: None} if "printer" in signature(job).parameters else {}
     assert_same(job(spark, sf001, **kwargs), duck, sql)
 
 
