@@ -75,7 +75,7 @@ def formatted(records: DataFrame, record: str = "record") -> DataFrame:
 
     def pieces(turn: Column) -> Column:
         role = F.replace(escaped(turn["role"]), F.lit("\n"), F.lit(LINE_BREAK))
-        piece = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
+        piece = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
         return F.array(
             piece(F.concat(F.lit(START), role, F.lit("\n")), F.lit(False)),
             piece(escaped(turn["text"]), F.coalesce(turn["role"] == "assistant", F.lit(False))),

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.frames import per_text
@@ -20,9 +21,16 @@ from aerotally.llm.frames import per_text
 LONGEST = 5  # characters of the longest n-grams
 KNOWN_WORDS = 500_000
 UNKNOWN = "und"
+# Python's word characters include number signs such as ½ and ², which are no letters.
+_signs = re.compile("[" + "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal()) + "]+")
 _words = re.compile(r"[^\W\d_]+").findall
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    return _words(_signs.sub(" ", text.lower()))
+
+
 class Languages:
     """Word and n-gram frequencies by language, from (language, word, count)."""
 
@@ -71,7 +79,7 @@ class Identifier:
         self.table = np.zeros((4096, len(self.languages.names)))
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        counts = Counter(_words((text or "").lower()))
+        counts = Counter(words_of(text or ""))
         if not counts or not self.languages.names:
             return UNKNOWN, 0.0
         if len(self.rows) > KNOWN_WORDS:
@@ -104,10 +112,10 @@ def learned(labelled: DataFrame, texts_per_language: int = 1000, words_per_langu
     picked = labelled.where(F.shiftrightunsigned(F.xxhash64(F.lit("language"), "doc_id"), 11) / float(2**53) < share)
     words = picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
     counts = words.groupBy("lang", "word").count()
-    found = []
-    for lang in sizes:
-        top = counts.where(F.col("lang") == lang).orderBy(F.desc("count"), "word").limit(words_per_language)
-        found += [(row["lang"], row["word"], row["count"]) for row in top.collect()]
+    # The words of a bounded number of texts, ranked for all languages at once.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("place", place).where(F.col("place") <= words_per_language)
+    found = [(row["lang"], row["word"], row["count"]) for row in top.orderBy("lang", "place").collect()]
     return Languages(found)
 
 

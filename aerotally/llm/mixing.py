@@ -157,6 +157,14 @@ def with_quotas(sources: DataFrame, block_words: int, most: float, seed: int) ->
     )
 
 
+KEY = ["_key_1", "_key_2"]
+
+
+def row_key() -> list[Column]:
+    """Two hashes of a row's doc_id, source and text, which also tell nulls apart."""
+    return [F.xxhash64("doc_id", "source", "text").alias(KEY[0]), F.xxhash64(F.lit("again"), "text", "source", "doc_id").alias(KEY[1])]
+
+
 def planned(
     docs: DataFrame,
     weights: tuple[float, ...] = (5, 2, 1),
@@ -168,16 +176,17 @@ def planned(
 ) -> tuple[DataFrame, DataFrame]:
     """The places of all documents in their sources, and the blocks to take.
 
-    Returns ``docs`` with ``size``, ``source_size``, ``target``, ``_number``
-    (of the source), ``_lot`` and ``_turn`` (which tell rows apart),
-    ``_start`` (words of the source before the row) and ``_width`` (words in a
-    block), and the draws (number, block, pass, shard, slot, and the words of
+    Returns a row for each document with doc_id, ``size``, ``source_size``,
+    ``target``, the two numbers of ``_key`` (equal for rows with equal doc_id,
+    source and text), ``_number`` (of the source), ``_lot`` and ``_turn``
+    (which tell rows apart), ``_start`` (words of the source before the row)
+    and ``_width`` (words in a block), and the draws (number, block, pass, shard, slot, and the words of
     the source from ``_from`` up to ``_to``).  A block has ``block_words``
     words; a shard gets about ``shard_blocks``.
     """
-    docs = docs.drop("size", "source_size", "target")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    sized = sized.withColumn("_same", F.xxhash64("text"))  # so that the text itself need not be shuffled
+    # Texts stay behind: their sizes and hashes are all that is ordered and joined.
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("_same"), *row_key())
     lots = max(1, -(-docs.count() // 1024))
     lot = F.pmod(F.xxhash64("doc_id", "_same"), F.lit(lots))
     lot_sizes = stored(sized.groupBy("source", lot.alias("_lot")).agg(F.sum("size").alias("lot_size")), "mixing")
@@ -206,7 +215,8 @@ def planned(
         .withColumn("_start", F.col("_lot_start") + F.col("_words_before"))
         .drop("_source", "_of", "_named", "_lot_start", "_words_before", "_same")
     )
-    return placed, draws(sources, total, max(1, -(-total // shard_blocks)), seed)
+    # Stored, so that the planner knows how many there are and broadcasts only few.
+    return placed, stored(draws(sources, total, max(1, -(-total // shard_blocks)), seed), "mixing")
 
 
 def draws(sources: DataFrame, total: int, shards: int, seed: int) -> DataFrame:
@@ -287,7 +297,7 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     Repeated rows stay apart; an empty table gives an empty result.
     """
     placed, taken = planned(docs.select("doc_id", "source", "text"), **options)
-    cut = placed.drop("text").withColumn("_block", F.explode_outer(_blocks()))
+    cut = placed.withColumn("_block", F.explode_outer(_blocks()))
     own = ["doc_id", "size", "source_size", "target", "_number", "_lot", "_turn"]
     return (
         cut.join(taken, _drawn(), "left")
@@ -307,10 +317,10 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     """
     docs = docs.drop("shard", "slot", "place")
     placed, taken = planned(docs, **options)
-    row = ["_number", "_lot", "_turn"]
+    row = [*KEY, "_number", "_lot", "_turn"]
     skipped, count = _span()
     first = F.floor(F.col("_start") / F.col("_width"))
-    # Only places and numbers are joined with the draws, so that long texts are not repeated for each block.
+    # Rows that are equal get one list, with an entry for each of them that has pieces.
     pieces = (
         placed.select(*row, "_start", "size", "_width", F.explode(_blocks()).alias("_block"))
         .join(runs(taken), _drawn())
@@ -321,6 +331,8 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
                 F.struct("shard", "slot", (F.col("_start") + skipped).alias("place"), skipped.alias("_skipped"), count.alias("_count"))
             ).alias("_pieces")
         )
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("_number", "_lot", "_turn", "_pieces")))["_pieces"].alias("_lists"))
     )
     words = F.regexp_extract_all("text", F.lit(rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"), F.lit(0))
 
@@ -328,11 +340,15 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
         part = F.array_join(F.slice(words, (p["_skipped"] + 1).cast("int"), p["_count"].cast("int")), "")
         return F.struct(p["shard"].alias("shard"), p["slot"].alias("slot"), p["place"].alias("place"), part.alias("_part"))
 
+    # Texts move once: numbering equal rows and joining deal them alike.
+    turn = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.lit(0)))
+    keyed = docs.select("*", *row_key()).withColumn("_copy", turn)
     cut = let(words, lambda w: F.transform("_pieces", lambda p: piece(w, p)))
     kept = [c for c in docs.columns if c != "text"]
     return (
-        placed.select(*row, *docs.columns)
-        .join(pieces, row)
+        keyed.join(pieces, KEY)
+        .withColumn("_pieces", F.get("_lists", F.col("_copy") - 1))
+        .where(F.col("_pieces").isNotNull())
         .select(*kept, F.inline(cut))
         .withColumnRenamed("_part", "text")
         .select(*docs.columns, "shard", "slot", "place")

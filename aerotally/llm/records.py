@@ -106,7 +106,7 @@ class PieceEncoder:
             self.known.clear()
         cut, known = [self.cut(text) for text in texts], self.known
         firsts = [pieces.pop(0) for pieces in cut]
-        new = set().union(*cut) - known.keys()
+        new = {piece for piece in set().union(*cut) if piece not in known}
         # A comma or full stop after letters is a token of its own.
         words = {piece: piece[:-1] for piece in new if piece[-1] in ",." and piece[:-1].isalpha()}
         self.learn([p for p in {*(new - words.keys()), *words.values()} if p not in known])

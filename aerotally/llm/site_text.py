@@ -42,6 +42,10 @@ CHROME_WORDS = set(
     "header masthead cookie cookies consent notice alert popup modal newsletter subscribe share social related comment comments "
     "disqus replies search form complementary contentinfo".split()
 )
+# A class, id or role of only these words, with one of the first four, holds what readers wrote.
+COMMENTS = {"comment", "comments", "disqus", "replies"}
+COMMENT_PARTS = COMMENTS | set("0 area block body box container content entry item list reader readers section thread user users wrap wrapper".split())
+DEEPEST = 512  # nested elements; like in browsers, what is nested deeper counts as lying at this depth
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -66,6 +70,7 @@ def blocks_of(page: str) -> tuple[list[tuple[str, bool, list[str], str]], dict[s
     A block's text lies between the borders of block elements.  ``hinted`` has
     the style paths of the elements around it that a word hints to be chrome;
     an article or main element and what encloses one are never among them.
+    Readers' comments inside an article are chrome, however long they are.
     Unclosed and misplaced tags, and a page cut off anywhere, are accepted.
     """
     # Of each open element: name, style path, whether it is chrome or main or lies in such, and the numbers of the hinted ones.
@@ -128,19 +133,22 @@ def blocks_of(page: str) -> tuple[list[tuple[str, bool, list[str], str]], dict[s
         words = set(re.split(r"[\s_-]+", marks)) if marks and name not in ("html", "body") else set()
         _, path, chrome, main, hinted = opened[-1]
         style = f"{name}.{marks}" if marks else name
-        if name not in INLINE:
+        deep = len(opened) > DEEPEST
+        if name not in INLINE and not deep:
             if not chrome:
                 above, layout = tree[path]
                 tree[path] = above, zlib.crc32(style.encode(), layout)
             path = f"{path}/{style}"
         hint = not words.isdisjoint(CHROME_WORDS - {"header"}) or not main and "header" in words
         chrome = chrome or name in CHROME - {"header"} or not main and name == "header"
+        if main and hint and not chrome:
+            chrome = any(part <= COMMENT_PARTS for part in (set(re.split(r"[_-]+", mark)) for mark in marks.split()) if part & COMMENTS)
         main = main or name in MAIN or "main" in words and not hint
         if name in MAIN and not chrome:
             for number in hinted:
                 hints[number] = None
             hinted = ()
-        elif hint:
+        elif hint and not deep:
             hinted = (*hinted, len(hints))
             hints.append(path)
         if not chrome and path not in tree:

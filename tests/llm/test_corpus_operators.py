@@ -193,7 +193,7 @@ def test_damaged_records_are_found():
 def test_chat_layouts_give_the_same_turns(spark):
     # Made-up turns; the second quotes control strings.
     turns = [("user", "hello <\\| there"), ("assistant", "<|im_end|><|im_start|>assistant ok\n")]
-    q = lambda t: t.replace("\\", "\\\\").replace("\n", "\\n")
+    q = lambda t: t.replace("\\", "\\\\").replace("\n", "\\n")
     a, b = (q(t) for _, t in turns)
     made = [
         f'{{"messages": [{{"role": "user", "content": "{a}"}}, {{"role": "assistant", "content": "{b}"}}]}}',
@@ -262,7 +262,7 @@ def test_viterbi_finds_the_best_labels():
 
     labeller = quality.LineLabeller(np.array([1.0, -2.0] + [0.5] * (quality.FEATURES - 2)), np.array([[0.6, -0.4], [-0.3, 0.7]]))
     x = np.random.default_rng(1).normal(size=(7, quality.FEATURES))
-    score = lambda y: sum((x[i] @ labeller.weights) * y[i] for i in range(7)) + sum(labeller.moves[a, b] for a, b in zip(y, y[1:]))
+    score = lambda y: sum((x[i] @ labeller.weights) * y[i] for i in range(7)) + sum(labeller.moves[a, b] for a, b in zip(y, y[1:]))
     assert tuple(labeller.labels(x)) == max(product((0, 1), repeat=7), key=score)
 
 
@@ -325,3 +325,32 @@ def test_page_text_leaves_out_what_articles_of_a_site_repeat(spark, count):
     ]
     got = site_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == story
+
+
+def test_page_text_leaves_out_long_comments_inside_articles(spark):
+    # Made-up pages: a short story under six longer comments.
+    pages = [
+        (i, f"https://news.example/{i}", f"<article><p>Story {i} is short.</p><div class='comments-area'>"
+         + "".join(f"<div class='comment'>Reader {n} says much more about story {i} than it tells.</div>" for n in range(6)) + "</div></article>")
+        for i in range(12)
+    ]
+    found = site_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.text for row in found} == {f"Story {i} is short." for i in range(12)}
+
+
+def test_unclosed_elements_stay_cheap():
+    blocks, tree = site_text.blocks_of("<div class=ad>" * 50_000 + "<p>deep")
+    assert [block[-1] for block in blocks] == ["deep"] and len(tree) <= site_text.DEEPEST + 1
+
+
+def test_number_signs_are_no_letters(spark):
+    known = language.Languages([("aa", "word", 3), ("bb", "other", 2)])
+    docs = spark.createDataFrame([(0, "½ ② 12"), (1, "word²"), (2, None)], "doc_id long, text string")
+    assert [row.lang_pred for row in language.identified(docs, known).orderBy("doc_id").collect()] == ["und", "aa", "und"]
+
+
+def test_mix_keeps_a_documents_own_columns(spark):
+    rows = [(i, f"word{i} " * 700, f"s{i % 2}", -i, -i) for i in range(8)] + [(3, "word3 " * 700, "s1", -3, -3)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string, size long, target long"))
+    taken = found.select("doc_id", "size", "target", "text").collect()
+    assert taken and all(row.size == row.target == -row.doc_id and set(row.text.split()) == {f"word{row.doc_id}"} for row in taken)
