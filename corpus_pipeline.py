@@ -33,9 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Takes pieces of documents until each source has its target share of the words.
 
-    The pieces come in the order of the mix: shard by shard, each shuffled.
+    The pieces come in the order of the mix: whole shards, each shuffled.
     """
-    mix = mixing.mixed(docs).orderBy("shard", "slot", "place")
+    mix = mixing.mixed(docs).repartition("shard").sortWithinPartitions("shard", "slot", "place")
     return mix.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
