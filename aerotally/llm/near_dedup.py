@@ -34,6 +34,7 @@ BANDS, BAND_ROWS = 24, 6
 COMPONENTS = BANDS * BAND_ROWS
 CHUNK_BYTES = 2_000_000
 MORE_CENTRES = 8
+FILTER_BITS = 1 << 25  # 4 MB of bits, however many texts there are
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 2**64)
@@ -202,6 +203,19 @@ def shingled(nodes: DataFrame) -> DataFrame:
     return found.select("node", "size", F.explode("shingles").alias("shingle"))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, node: str = "node") -> DataFrame:
+    """The rows whose ``node`` is in ``wanted``, and perhaps a few others.
+
+    A bitmap of fixed size goes to all tasks, so most texts that a join doesn't
+    need are left out before it moves them.
+    """
+    bit = F.pmod(F.xxhash64(node), F.lit(FILTER_BITS))
+    places = wanted.select(bit.alias("_bit"))
+    words = places.groupBy(F.shiftright("_bit", 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(_bit % 64 as int))")).alias("_bits"))
+    marked = rows.withColumn("_bit", bit).join(F.broadcast(words), F.shiftright("_bit", 6) == F.col("_word"))
+    return marked.where(F.getbit("_bits", F.col("_bit") % 64) == 1).select(*rows.columns)
+
+
 def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (src, dst) with the similarity of their texts."""
 
@@ -213,7 +227,7 @@ def compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*nodes, pa.array(similarities(left, right))], ["src", "dst", "similarity"])
 
     named = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    texts = stored(nodes.join(named, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")), "near_dedup")
+    texts = stored(possibly_among(nodes, named).join(named, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")), "near_dedup")
     both = pairs.join(texts.withColumnsRenamed({"node": "dst", "text": "right"}), "dst").join(
         texts.withColumnsRenamed({"node": "src", "text": "left"}), "src"
     )
@@ -267,7 +281,7 @@ def _sharing_rare_shingles(held: DataFrame, nodes: DataFrame) -> DataFrame:
     texts share leaves them at most the rest of their lists in common, which
     rules out most pairs; similar texts meet in the first fifth of their lists.
     """
-    texts = nodes.join(held, "node", "left_semi").dropDuplicates(["node"])
+    texts = possibly_among(nodes, held).join(held, "node", "left_semi").dropDuplicates(["node"])
     lists = stored(shingled(texts), "near_dedup")
     ranked = lists.join(lists.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
     place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
@@ -340,5 +354,7 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     named = docs.withColumn("_node", _node())
     same = named["doc_id"].eqNullSafe(kept["_kept"]) & (named["_node"] == kept["_text"])
     single = named.join(kept.where("copies = 1"), same, "left_semi")
-    repeated = named.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "_node"])
+    several = possibly_among(named, kept.where("copies > 1").withColumnRenamed("_text", "_node"), "_node")
+    same = several["doc_id"].eqNullSafe(kept["_kept"]) & (several["_node"] == kept["_text"])
+    repeated = several.join(kept.where("copies > 1"), same, "left_semi").dropDuplicates(["doc_id", "_node"])
     return single.unionByName(repeated).select(*docs.columns)
