@@ -46,16 +46,12 @@ def distinct_airports_per_interval(spark: SparkSession, tables: str, every: str
         usable_only=False,
         keep=("timestamp",),
     ).withColumn("interval_start", _interval(every=every))
-    per_interval = all_msgs.groupBy("interval_start").agg(F.count(F.lit(1)).alias("messages"))
-    codes = (
-        explode_endpoints(all_msgs.where(F.col("origin").isNotNull()), keep=["interval_start"])
-        .distinct()
-        .groupBy("interval_start")
-        .agg(F.count(F.lit(1)).alias("airports"))
-    )
-    return per_interval.join(codes, "interval_start", "left").select(
-        "interval_start", "messages", F.coalesce("airports", F.lit(0)).cast("long").alias("airports")
-    )
+    # A message counts at its first code; one without codes leaves a row with a null code.
+    codes = F.filter(F.array("origin", "dest"), F.isnotnull)
+    ends = all_msgs.select("interval_start", F.posexplode_outer(codes).alias("place", "code"))
+    first = F.when(F.coalesce("place", F.lit(0)) == 0, 1)
+    per_code = ends.groupBy("interval_start", "code").agg(F.count(first).alias("messages"))
+    return per_code.groupBy("interval_start").agg(F.sum("messages").alias("messages"), F.count("code").alias("airports"))
 
 
 def changed_totals_per_interval(spark: SparkSession, tables: str, every: str = INTERVAL) -> DataFrame:
