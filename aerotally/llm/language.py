@@ -28,7 +28,9 @@ _words = re.compile(r"[^\W\d_]+").findall
 
 def words_of(text: str) -> list[str]:
     """The runs of letters in a text, in lower case."""
-    return _words(_signs.sub(" ", text.lower()))
+    words = _words(text.lower())
+    # Number signs are rare, and looking for them is slow.
+    return words if "".join(words).isalpha() or not words else _words(_signs.sub(" ", text.lower()))
 
 
 class Languages:
