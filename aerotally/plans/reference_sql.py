@@ -475,3 +475,65 @@ FROM msgs m JOIN {_TAIL.format(at)} t
 GROUP BY 2, 3"""
     for at in ("2026-03-09 00:00:00+00", "2026-03-16 00:00:00+00")
 )
+
+
+def _clock(i: int) -> str:
+    """Minute of the day of an HHmm field; 2400 is midnight."""
+    t = f"CAST({_f(i)} AS INT)"
+    return (
+        f"(CASE WHEN regexp_full_match({_f(i)}, '[0-9]{{1,4}}') THEN "
+        f"CASE WHEN {t} <= 2400 AND {t} % 100 < 60 THEN ({t} // 100 * 60 + {t} % 100) % 1440 END END)"
+    )
+
+
+# Flights once per message value; the minutes since 1970 when each left and
+# landed: the first after the earliest possible moment that show the clock times.
+TIMED = PRELUDE + f"""
+, listed AS (
+  SELECT DISTINCT ON (value) fields[5] AS carrier, origin, dest, {_num(8)} AS dep_delay, {_num(10)} AS arr_delay,
+         {_num(11)} AS cancelled, {_clock(2)} AS off, {_clock(9)} AS down,
+         CAST(ceil(date_diff('day', DATE '1970-01-01', {_date(1)}) * 1440 + {_num(8)}) AS BIGINT) AS earliest
+  FROM usable
+), departed AS (
+  SELECT *, earliest + ((off - earliest) % 1440 + 1440) % 1440 AS leaves FROM listed WHERE off IS NOT NULL AND earliest IS NOT NULL
+), flown AS (
+  SELECT *, leaves + 1 + ((down - leaves - 1) % 1440 + 1440) % 1440 AS lands FROM departed
+  WHERE cancelled = 0 AND down IS NOT NULL
+)
+"""
+
+DELAY_INCIDENTS = TIMED + """
+SELECT origin, to_timestamp(min(leaves) * 60) AS started_at, to_timestamp(max(leaves) * 60) AS ended_at,
+       count(*) AS flights, max(dep_delay) AS max_dep_delay
+FROM (SELECT *, count(*) FILTER (WHERE first) OVER (PARTITION BY origin ORDER BY leaves, n) AS incident
+      FROM (SELECT *, row_number() OVER w AS n, coalesce(leaves - lag(leaves) OVER w > 60, true) AS first
+            FROM departed WHERE dep_delay >= 60 WINDOW w AS (PARTITION BY origin ORDER BY leaves, dep_delay, dest, carrier)))
+GROUP BY origin, incident"""
+
+# The number in the air only rises when a flight leaves or a day begins.
+PEAK_AIRCRAFT_BY_CARRIER = TIMED + """
+, moments AS (
+  SELECT DISTINCT carrier, leaves AS moment FROM flown
+  UNION SELECT DISTINCT carrier, lands // 1440 * 1440 FROM flown WHERE lands // 1440 > leaves // 1440 AND lands % 1440 > 0
+), counted AS (
+  SELECT m.carrier, m.moment, count(*) AS n FROM moments m
+  JOIN flown f ON f.carrier = m.carrier AND f.leaves <= m.moment AND f.lands > m.moment GROUP BY 1, 2
+)
+SELECT carrier, DATE '1970-01-01' + CAST(moment // 1440 AS INT) AS day, n AS peak, to_timestamp(moment * 60) AS peak_at
+FROM counted QUALIFY row_number() OVER (PARTITION BY carrier, moment // 1440 ORDER BY n DESC, moment) = 1"""
+
+DELAY_KNOCK_ON = TIMED + """
+, complete AS (SELECT * FROM flown WHERE arr_delay IS NOT NULL)
+, arrivals AS (SELECT dest AS airport_code, lands // 60 AS hour, avg(arr_delay) AS late FROM complete GROUP BY 1, 2)
+, departures AS (SELECT origin AS airport_code, leaves // 60 AS hour, avg(dep_delay) AS late FROM complete GROUP BY 1, 2)
+SELECT a.airport_code, count(*) AS hours, corr(a.late, d.late) AS correlation
+FROM arrivals a JOIN departures d ON a.airport_code = d.airport_code AND d.hour = a.hour + 1
+GROUP BY 1 HAVING count(*) >= 24 AND min(a.late) < max(a.late) AND min(d.late) < max(d.late)"""
+
+PUNCTUAL_DESTINATIONS_BY_ORIGIN = PRELUDE + f"""
+SELECT origin, CAST(row_number() OVER (PARTITION BY origin ORDER BY mean_dep_delay, dest) AS INT) AS position,
+       dest, mean_dep_delay, departures
+FROM (SELECT origin, dest, avg(delay) AS mean_dep_delay, count(*) AS departures
+      FROM (SELECT origin, dest, {_num(8)} AS delay FROM usable) WHERE delay IS NOT NULL
+      GROUP BY 1, 2 HAVING count(*) >= 20)
+QUALIFY position <= 10"""

@@ -121,6 +121,16 @@ def upsert_daily_airport_traffic(spark: SparkSession, tables: str) -> DataFrame:
     return table.read()
 
 
+def punctual_destinations_by_origin(spark: SparkSession, tables: str, k: int = 10, min_departures: int = 20) -> DataFrame:
+    """The ``k`` most punctual destinations of each origin after the stream."""
+    run = new_run_folder(spark, "punctual_destinations_by_origin")
+    table = PartitionedTable(spark, f"{run}/ranking", jobs.RANKING_SCHEMA, ["origin", "position"], "origin_id")
+    q = jobs.punctual_destinations(message_stream(spark, tables), table=table, checkpoint=f"{run}/checkpoint", k=k,
+                                   min_departures=min_departures)
+    q.awaitTermination()
+    return table.read().drop("origin_id")
+
+
 def watermarked_hourly_departures(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly departures per origin finalised by an event-time watermark."""
     run = new_run_folder(spark, "watermarked_hourly_departures")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.functions.lines import flight_date
+from aerotally.functions.lines import flight_date, to_decimal
 from aerotally.operators import serving
 from aerotally.operators.messages import COORDS, fld, usable_predicate, with_fields
 from aerotally.operators.traffic import busiest_first, explode_endpoints
@@ -36,6 +36,7 @@ Printer = Callable[[str], None]
 # Copies of a message count once, however far apart they arrive.
 EVER = "ever"
 WRITERS_PER_DATE = 8
+RANKING_SCHEMA = "origin string, position int, dest string, mean_dep_delay double, departures long, origin_id string"
 
 
 def _start(df: DataFrame, *, checkpoint: str, trigger: Mapping, mode: str = "append",
@@ -298,6 +299,50 @@ def upsert_daily_airport_traffic(
     return _start(counts, checkpoint=checkpoint, trigger=trigger, mode="update", each_batch=each_batch)
 
 
+def punctual_destinations(
+    records: DataFrame,
+    *,
+    table: PartitionedTable,
+    checkpoint: str,
+    k: int = 10,
+    min_departures: int = 20,
+    trigger: Mapping = AVAILABLE_NOW,
+    dedupe_within: str | None = EVER,
+) -> StreamingQuery:
+    """Keep the ``k`` destinations of each origin with the least mean departure delay.
+
+    Destinations need ``min_departures`` departures with a known delay; ties go
+    by code.  A trigger replaces all rows of the origins whose ranking it
+    changed and leaves the others alone.  ``table`` holds ``RANKING_SCHEMA``.
+    """
+    delay = to_decimal(fld("dep_delay"))
+    df = usable_once(
+        records, fld("origin").alias("origin"), fld("dest").alias("dest"), delay.alias("delay"), dedupe_within=dedupe_within
+    ).where(F.col("delay").isNotNull())
+    # Decimals add up to the same sum in any order.
+    routes = df.groupBy("origin", "dest").agg(
+        F.sum(F.col("delay").try_cast("decimal(38,10)")).alias("delay"), F.count(F.lit(1)).alias("departures")
+    )
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.count()  # read every state partition so the trigger commits
+        means = batch.where(F.col("departures") >= min_departures).withColumn(
+            "mean_dep_delay", F.col("delay").cast("double") / F.col("departures")
+        )
+        place = F.row_number().over(Window.partitionBy("origin").orderBy("mean_dep_delay", "dest"))
+        # Folders are named by a digest, as codes can be empty or hold any character.
+        ranked = means.withColumn("position", place).where(F.col("position") <= k).withColumn("origin_id", F.md5("origin"))
+        ranked = ranked.select(*table.schema.names).persist()
+        # Rankings never get shorter, so one that changed has a row that is not stored.
+        changed = ranked.join(table.read(), table.schema.names, "left_anti").select("origin_id").distinct()
+        table.replace(ranked.join(changed, "origin_id", "left_semi"), batch_id)
+        ranked.unpersist()
+        batch.unpersist()
+
+    return _start(routes, checkpoint=checkpoint, trigger=trigger, mode="complete", each_batch=each_batch)
+
+
 def delay_alerts(
     records: DataFrame,
     *,

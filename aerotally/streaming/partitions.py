@@ -54,13 +54,24 @@ class PartitionedTable:
         the same one.  The values of ``partition`` in one update are held in
         the driver, like the folders they stand for.
         """
-        slot = number % 2
-        if self._ready(slot) != number:
+        if self._ready(number % 2) != number:
             touched = [row[0] for row in update.select(self.partition).distinct().collect()]
             if not touched:
                 return
             current = self.read().where(F.col(self.partition).isin(touched))
-            serving.upsert(current, update, self.keys).write.mode("overwrite").parquet(f"{self.root}/aside/{slot}")
+            update = serving.upsert(current, update, self.keys)
+        self.replace(update, number)
+
+    def replace(self, rows: DataFrame, number: int) -> None:
+        """``rows`` take the place of all that their partitions hold; other partitions stay.
+
+        ``number`` names the change, as for ``upsert``.
+        """
+        slot = number % 2
+        if self._ready(slot) != number:
+            if rows.isEmpty():
+                return
+            rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/aside/{slot}")
             self.spark.range(1).select(F.lit(number).cast("long").alias("upsert")).write.mode("overwrite").parquet(f"{self.root}/ready/{slot}")
         # Few tasks write a partition, so each upsert leaves few files in it.
         self._stored(f"aside/{slot}").repartition(self.partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

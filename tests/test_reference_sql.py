@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aerotally.plans import files, intake, intervals, messages, reference_sql as ref, reports, serving, steps, traffic
+from aerotally.plans import files, intake, intervals, messages, movements, reference_sql as ref, reports, serving, steps, streams, traffic
 from tests.compare import assert_same, duck_connection
 
 CASES = {
@@ -30,6 +30,10 @@ CASES = {
     "field_consistency_report": (reports.field_consistency_report, ref.FIELD_CONSISTENCY_REPORT),
     "late_flight_records": (reports.late_flight_records, ref.LATE_FLIGHT_RECORDS),
     "airport_delay_anomalies": (reports.airport_delay_anomalies, ref.AIRPORT_DELAY_ANOMALIES),
+    "delay_incidents": (movements.delay_incidents, ref.DELAY_INCIDENTS),
+    "peak_aircraft_by_carrier": (movements.peak_aircraft_by_carrier, ref.PEAK_AIRCRAFT_BY_CARRIER),
+    "delay_knock_on": (movements.delay_knock_on, ref.DELAY_KNOCK_ON),
+    "punctual_destinations_by_origin": (streams.punctual_destinations_by_origin, ref.PUNCTUAL_DESTINATIONS_BY_ORIGIN),
     "dedupe_messages": (messages.dedupe_messages, ref.DEDUPE_MESSAGES),
     "split_fields": (messages.split_fields, ref.SPLIT_FIELDS),
     "quarantine_malformed_messages": (messages.quarantine_malformed_messages, ref.QUARANTINE_MALFORMED_MESSAGES),
@@ -76,7 +80,8 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 @pytest.mark.parametrize("name", ["airport_totals", "split_fields", "quarantine_malformed_messages",
                                   "parse_flights", "backfill_serving_from_files", "serving_table_diff",
-                                  "message_values", "field_key", "union_endpoints"])
+                                  "message_values", "field_key", "union_endpoints", "delay_incidents",
+                                  "peak_aircraft_by_carrier", "delay_knock_on"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     """The odd tables carry nulls, copies and repeated keys."""
     import os
