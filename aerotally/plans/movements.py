@@ -124,6 +124,8 @@ def delay_knock_on(spark: SparkSession, tables: str, min_hours: int = 24) -> Dat
     )).alias("e")).select("e.*")
     hours = ends.groupBy("airport_code", "hour").agg(F.avg("arr").alias("arr"), F.avg("dep").alias("dep"))
     varies = lambda side: F.min(side) < F.max(side)
+    # corr() fails in ANSI mode where a side is constant, before any filter applies.
+    correlation = F.try_divide(F.covar_pop("arr", "dep"), F.stddev_pop("arr") * F.stddev_pop("dep"))
     return hours.where("arr is not null and dep is not null").groupBy("airport_code").agg(
-        F.count(F.lit(1)).alias("hours"), F.when(varies("arr") & varies("dep"), F.corr("arr", "dep")).alias("correlation")
+        F.count(F.lit(1)).alias("hours"), F.when(varies("arr") & varies("dep"), correlation).alias("correlation")
     ).where((F.col("hours") >= min_hours) & F.col("correlation").isNotNull())

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from aerotally.plans import curated, forecasts
+from aerotally.plans import curated, forecasts, movements
 from aerotally.sources.tables import read_table
 from aerotally.sources.topics import KAFKA_SCHEMA, folder_stream, publish_to_folder
 from aerotally.streaming import jobs
@@ -133,3 +133,9 @@ def test_rankings_agree_for_one_and_three_triggers(spark, scratch):
         means = sorted((float(sum(d)) / len(d), dest, len(d)) for (o, dest), d in sums.items() if o == origin and len(d) >= 5)
         expected += [(origin, i + 1, dest, mean, n) for i, (mean, dest, n) in enumerate(means[:3])]
     assert found[0] == found[1] == sorted(expected)
+
+
+def test_knock_on_of_few_flights(spark, sf0001):
+    """Airports with one pair of hours, or a constant side, are left out."""
+    found = movements.delay_knock_on(spark, sf0001, min_hours=1).collect()
+    assert found and all(-1.000001 <= row.correlation <= 1.000001 for row in found)
