@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +22,19 @@ def _date(text: str) -> dt.date:
     return dt.datetime.strptime(text, "%d/%m/%Y").date()
 
 
-def legs(spark: SparkSession, tables: str) -> DataFrame:
-    """Flown legs: byte-identical lines once, cancel flag 0."""
+def legs(spark: SparkSession, tables: str, days: tuple[dt.date, ...] = ()) -> DataFrame:
+    """Flown legs: byte-identical lines once, cancel flag 0.
+
+    With ``days``, lines that name none of these dates are left out before
+    they are split.
+    """
+    sent = messages(spark, tables)
+    if days:
+        sent = sent.where(reduce(or_, [F.contains("value", F.lit(bytearray(day.isoformat(), "ascii"))) for day in days]))
     cols = {name: fld(name) for name in ("flight_date", "origin", "dest", *LEG_COLUMNS)}
     cols["cancel"] = to_decimal(fld("cancelled"))
     cols["arr_delay"] = to_decimal(fld("arr_delay"))
-    return distinct_values(messages(spark, tables), cols).where(F.col("cancel") == 0).drop("cancel")
+    return distinct_values(sent, cols).where(F.col("cancel") == 0).drop("cancel")
 
 
 def _pick(df: DataFrame, origin: Column | str | None, dest: Column | str | None, day: dt.date) -> DataFrame:
@@ -77,14 +86,18 @@ def two_leg_itineraries(spark: SparkSession, tables: str, origin: str | None = N
         origin, transit, dest, leg1_date, leg2_date = (p["origin"], p["transit"], p["dest"], p["leg1_date"],
                                                        p["leg2_date"])
     d1, d2 = _date(leg1_date), _date(leg2_date)
-    flown = legs(spark, tables)
-    one = _pick(flown, origin, transit, d1).select(F.col("dest").alias("via"), *[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
-    two = _pick(flown, transit, dest, d2).select(F.col("origin").alias("onward"), *[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
+    flown = legs(spark, tables, (d1, d2))
+    one = _pick(flown, origin, transit, d1).select(
+        F.col("dest").alias("via"), hhmm_value("arr_time").alias("lands"), *[F.col(c).alias(f"leg1_{c}") for c in LEG_COLUMNS])
+    two = _pick(flown, transit, dest, d2).select(
+        F.col("origin").alias("onward"), hhmm_value("dep_time").alias("leaves"), *[F.col(c).alias(f"leg2_{c}") for c in LEG_COLUMNS])
     cond = F.col("via") == F.col("onward")
     if d1 == d2:
-        cond &= hhmm_value("leg2_dep_time") > hhmm_value("leg1_arr_time")
-    # Both sides are one route on one date; the pair list is the result.
-    return one.join(two, cond).drop("via", "onward")
+        cond &= F.col("leaves") > F.col("lands")
+    # Both sides are one route on one date, few rows with one join key, but their
+    # pairs grow with the square: all tasks take a share of the first legs.
+    one = one.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return one.join(F.broadcast(two), cond).drop("via", "onward", "lands", "leaves")
 
 
 def best_two_leg_itinerary(spark: SparkSession, tables: str, origin: str | None = None, dest: str | None = None,
@@ -101,7 +114,7 @@ def best_two_leg_itinerary(spark: SparkSession, tables: str, origin: str | None
         p = default_route(spark, tables)
         origin, dest, leg1_date, leg2_date = p["origin"], p["dest"], p["leg1_date"], p["leg2_date"]
     d1, d2 = _date(leg1_date), _date(leg2_date)
-    flown = legs(spark, tables).where(F.col("arr_delay").isNotNull())
+    flown = legs(spark, tables, (d1, d2)).where(F.col("arr_delay").isNotNull())
     one = _pick(flown, origin, None, d1).where((F.col("dest") != origin) & (F.col("dest") != dest)).select(
         F.col("dest").alias("transit"),
         F.struct(F.col("arr_delay").alias("d"), F.col("carrier").alias("c"), F.col("flight_num").alias("n")).alias("l1"),
