@@ -27,9 +27,13 @@ WHITE_SPACE = (
 
 
 def quoted_split(line: Column) -> Column:
-    """Split at commas outside double quotes, a-z in capitals."""
-    capitals = F.translate(line, ascii_lowercase, ascii_uppercase)
-    return F.regexp_extract_all(F.concat(F.lit(","), capitals), F.lit(_FIELD), F.lit(1))
+    """Split at commas outside double quotes, a-z in capitals.
+
+    Few lines hold small letters or quotes, so most take the short way.
+    """
+    capitals = F.when(line.rlike("[a-z]"), F.translate(line, ascii_lowercase, ascii_uppercase)).otherwise(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), capitals), F.lit(_FIELD), F.lit(1))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(capitals, ",", -1))
 
 
 def clean_field(fields: Column, name: str) -> Column:
@@ -47,13 +51,18 @@ def _clock(hhmm: Column) -> Column:
     return F.lpad((hhmm_value(hhmm) % 2400).cast("string"), 4, "0")
 
 
+def flight_identity(fields: Column) -> list[Column]:
+    """The columns that a line needs to name a flight."""
+    names = ("carrier", "flight_num", "origin", "dest")
+    return [flight_date(clean_field(fields, "flight_date")).alias("flight_date"), *(clean_field(fields, n).alias(n) for n in names)]
+
+
 def flight_record(fields: Column) -> list[Column]:
     """The typed columns of a curated flight, read from a split line."""
     get = lambda name: clean_field(fields, name)
     cancelled = to_decimal(get("cancelled"))
     return [
-        flight_date(get("flight_date")).alias("flight_date"), get("carrier").alias("carrier"),
-        get("flight_num").alias("flight_num"), get("origin").alias("origin"), get("dest").alias("dest"),
+        *flight_identity(fields),
         _clock(get("dep_time")).alias("dep_time"), to_decimal(get("dep_delay")).alias("dep_delay"),
         _clock(get("arr_time")).alias("arr_time"), to_decimal(get("arr_delay")).alias("arr_delay"),
         F.when(cancelled == 1, F.lit(True)).when(cancelled == 0, F.lit(False)).alias("cancelled"),
@@ -97,18 +106,24 @@ def curated_flight_table(spark: SparkSession, tables: str, folder: str | None =
     folder = folder or new_run_folder(spark, "curated_flight_table")
     lines = sourced_lines(spark, tables)
     split = lines.withColumn("fields", quoted_split(F.col("line")))
-    # Filters don't move below inline(), where they would read the fields again for each condition.
-    record = F.inline(F.array(F.struct(*flight_record(F.col("fields")))))
-    read = split.select(*lines.columns, record).withColumn("reason", unusable_reason())
+
+    def read_as(*record: Column) -> DataFrame:
+        # Filters don't move below inline(), where they would read the fields again for each condition.
+        return split.select(*lines.columns, F.inline(F.array(F.struct(*record)))).withColumn("reason", unusable_reason())
+
     where = ["source", *COORDS, *FILE_KEYS]
-    read.where(F.col("reason").isNotNull()).select(*where, "reason", "value").distinct().write.mode("overwrite").parquet(
+    unusable = read_as(*flight_identity(F.col("fields"))).where(F.col("reason").isNotNull())
+    unusable.select(*where, "reason", "value").distinct().write.mode("overwrite").parquet(
         f"{folder}/quarantine"
     )
 
     # Files have no timestamp, and null sorts first, so any message is newer.
+    read = read_as(*flight_record(F.col("fields")))
     newest = F.struct("timestamp", *COORDS, *FILE_KEYS)
     rest = [name for name in read.columns if name in FLIGHT_FIELDS and name not in FLIGHT_KEY] + ["source"]
-    flights = read.where(F.col("reason").isNull()).groupBy(*FLIGHT_KEY).agg(F.max_by(F.struct(*rest), newest).alias("record")).select(
+    # Few flights have a second line, so lines are sorted once where their flight is, not also before they move.
+    named = read.where(F.col("reason").isNull()).select(*FLIGHT_KEY, *rest, "timestamp", *COORDS, *FILE_KEYS).repartition(*FLIGHT_KEY)
+    flights = named.groupBy(*FLIGHT_KEY).agg(F.max_by(F.struct(*rest), newest).alias("record")).select(
         *FLIGHT_KEY, "record.*"
     )
     # Few files for each date; busy dates are written by several tasks.

@@ -94,6 +94,13 @@ def test_quoted_split(spark):
     assert split == [split_outside_quotes(line.upper()) for line in lines]
 
 
+def test_lines_split_alike_with_and_without_quotes(spark):
+    lines = ["", ",", "A,B,,", "a,B\r", " \u00e9x,\u00df,y", "A\nB,C"]
+    rows = spark.createDataFrame([(n, line, f'{line},"') for n, line in enumerate(lines)], "n int, plain string, quoted string")
+    split = rows.select(curated.quoted_split(F.col("plain")), curated.quoted_split(F.col("quoted"))).collect()
+    assert all(quoted == [*plain, '"'] for plain, quoted in split)
+
+
 def test_forecast_beats_last_week_and_ignores_the_future(spark, sf001, scratch):
     first = dt.date(2026, 3, 23)
     for day in (first, first - dt.timedelta(days=2)):
