@@ -21,12 +21,20 @@ from aerotally.operators.traffic import busiest_first, explode_endpoints, top_k_
 from aerotally.plans.common import messages, routes
 
 INTERVAL = "20 seconds"
+# Most messages are the only one of their airport and interval, so a task holds
+# a count for each endpoint; this many messages need well under 1 GB.
+MESSAGES_PER_TASK = 250_000
 
 
 def _interval(ts: str = "timestamp", every: str = INTERVAL):
     return F.window(ts, every).start
 
 
+def _tasks(m: DataFrame) -> int:
+    """How many tasks share the messages; their number stands in the file footers."""
+    return m.count() // MESSAGES_PER_TASK + 1
+
+
 def interval_counts(spark: SparkSession, tables: str, every: str = INTERVAL) -> DataFrame:
     """Departures plus arrivals per airport within each arrival interval."""
     df = routes(spark, tables, keep=("timestamp",)).withColumn("interval_start", _interval(every=every))
@@ -37,14 +45,16 @@ def interval_counts(spark: SparkSession, tables: str, every: str = INTERVAL) ->
 
 def distinct_airports_per_interval(spark: SparkSession, tables: str, every: str = INTERVAL) -> DataFrame:
     """Per interval with messages: messages and distinct airport codes."""
+    m = messages(spark, tables)
     all_msgs = distinct_messages(
-        messages(spark, tables),
+        m,
         {
             "origin": F.when(is_usable("fields"), fld("origin")),
             "dest": F.when(is_usable("fields"), fld("dest")),
         },
         usable_only=False,
         keep=("timestamp",),
+        tasks=_tasks(m),
     ).withColumn("interval_start", _interval(every=every))
     # A message counts at its first code; one without codes leaves a row with a null code.
     codes = F.filter(F.array("origin", "dest"), F.isnotnull)

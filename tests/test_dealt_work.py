@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from aerotally.plans import intervals
 from aerotally.plans.itineraries import two_leg_itineraries
 from aerotally.sources.topics import KAFKA_SCHEMA
 
@@ -18,3 +20,11 @@ def test_pairs_of_one_route_are_made_by_several_tasks(spark, tmp_path):
     pairs = two_leg_itineraries(spark, str(tmp_path), "AAA", "BBB", "CCC", "02/03/2026", "02/03/2026")
     shares = pairs.groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in shares) == 400 and len(shares) > 1
+
+
+@pytest.mark.parametrize("job", [intervals.distinct_airports_per_interval])
+def test_more_messages_get_more_tasks(spark, sf0001, monkeypatch, capsys, job):
+    for per_task, tasks in ((10**9, 1), (1000, intervals.messages(spark, sf0001).count() // 1000 + 1)):
+        monkeypatch.setattr(intervals, "MESSAGES_PER_TASK", per_task)
+        job(spark, sf0001).explain()
+        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
