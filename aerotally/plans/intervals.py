@@ -37,7 +37,9 @@ def _tasks(m: DataFrame) -> int:
 
 def interval_counts(spark: SparkSession, tables: str, every: str = INTERVAL) -> DataFrame:
     """Departures plus arrivals per airport within each arrival interval."""
-    df = routes(spark, tables, keep=("timestamp",)).withColumn("interval_start", _interval(every=every))
+    m = messages(spark, tables)
+    df = distinct_messages(m, {"origin": fld("origin"), "dest": fld("dest")}, keep=("timestamp",), tasks=_tasks(m))
+    df = df.withColumn("interval_start", _interval(every=every))
     return explode_endpoints(df, keep=["interval_start"]).groupBy("interval_start", "airport_code").agg(
         F.count(F.lit(1)).alias("flight_count")
     )

@@ -22,9 +22,10 @@ def test_pairs_of_one_route_are_made_by_several_tasks(spark, tmp_path):
     assert sum(row["count"] for row in shares) == 400 and len(shares) > 1
 
 
-@pytest.mark.parametrize("job", [intervals.distinct_airports_per_interval])
+@pytest.mark.parametrize("job", [intervals.distinct_airports_per_interval, intervals.interval_counts])
 def test_more_messages_get_more_tasks(spark, sf0001, monkeypatch, capsys, job):
-    for per_task, tasks in ((10**9, 1), (1000, intervals.messages(spark, sf0001).count() // 1000 + 1)):
+    messages = intervals.messages(spark, sf0001).count()
+    for per_task in (1000, 100):
         monkeypatch.setattr(intervals, "MESSAGES_PER_TASK", per_task)
         job(spark, sf0001).explain()
-        assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+        assert f", {messages // per_task + 1}), REPARTITION_BY_NUM" in capsys.readouterr().out
