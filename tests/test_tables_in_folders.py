@@ -65,3 +65,10 @@ def test_all_files_of_a_folder_are_streamed(spark, folder, duck, name):
     job, sql = CASES[name]
     kwargs = {"printer": lambda _line: None} if "printer" in signature(job).parameters else {}
     assert_same(job(spark, folder, **kwargs), duck, sql)
+
+
+def test_hours_close_over_all_files_of_a_folder(spark, folder):
+    hours = streams.watermarked_hourly_departures(spark, folder).collect()
+    closed = {(row.hour_start.day, row.origin): row.departures for row in hours}
+    # The last hours stay open, as flights of theirs could still come.
+    assert closed == {(2 + n // 3, f"A{n % 4}"): 1 for n in range(60) if n // 3 < 16}
