@@ -248,6 +248,18 @@ def test_near_copies_match_all_pairs(docs, rows, empty):
     assert near_dedup.near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("bits", [64, near_dedup.FILTER_BITS])
+def test_texts_are_sorted_out_before_they_move(spark, monkeypatch, capsys, bits):
+    monkeypatch.setattr(near_dedup, "FILTER_BITS", bits)
+    nodes = spark.range(400).select(F.encode((F.col("id") % 200).cast("string"), "UTF-8").alias("node"), (F.col("id") % 200).cast("string").alias("text"))
+    members = spark.range(0, 300, 7).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("node"))
+    found = near_dedup.texts_of(members, nodes)
+    assert sorted((bytes(r.node).decode(), r.text) for r in found.collect()) == sorted((str(i), str(i)) for i in range(0, 200, 7))
+    found.explain()
+    before_moving = capsys.readouterr().out.split("partial_min(text")[1]
+    assert "BroadcastHashJoin [word" in before_moving.split("Exchange hashpartitioning")[0]
+
+
 def test_repeated_words_match_brute_force():
     rng = random.Random(5)
     for words in ([b"a"] * 20, [b"a"] * 7, [], [rng.choice([b"a", b"b"]) for _ in range(300)]):
